@@ -138,9 +138,11 @@ def knn_fill_values(
 
     top_k = Window.partitionBy("r_id").orderBy("dist", "d_id")
     radii = []
+    rec = _cut_lineage(rec)
+    open_recipients = rec.count()
     pending = rec
-    rho = 1
-    while True:
+    rho = 2
+    while open_recipients:
         last = rho >= cells
         cand = candidates(ring(pending, F.lit(rho), F.lit(rho)))
         kth = (
@@ -149,12 +151,17 @@ def knn_fill_values(
             .groupBy("r_id")
             .agg(F.count(F.lit(1)).alias("_n"), F.max("dist").alias("radius"))
         )
+        # One row per open recipient; materialised so later levels do not redo this one.
+        kth = _cut_lineage(kth)
         done = kth.where(F.col("_n") >= k) if not last else kth
         radii.append(done.select("r_id", "radius"))
+        open_recipients -= done.count()
         if last:
             break
         pending = pending.join(done.select("r_id"), "r_id", "left_anti")
         rho *= 4
+    if not radii:
+        return spark.createDataFrame([], f"{key} string, fill double")
     radius = radii[0]
     for extra in radii[1:]:
         radius = radius.unionByName(extra)
@@ -181,10 +188,11 @@ def impute_knn(
     with no usable donor takes the column's observed mean.
     """
     means = mean_fills(df, cols)
+    coords_only = _cut_lineage(df.select(key, *list(dict.fromkeys(coords + cols))))
     out = df
     for c in cols:
         # The fill table has one row per gap; materialising it keeps later passes from redoing the search.
-        fills = _cut_lineage(knn_fill_values(df, key, c, coords, anchors, k)).withColumnRenamed("fill", f"_fill_{c}")
+        fills = _cut_lineage(knn_fill_values(coords_only, key, c, coords, anchors, k)).withColumnRenamed("fill", f"_fill_{c}")
         out = out.join(fills, key, "left")
         filled = F.coalesce(F.col(c), F.col(f"_fill_{c}"), F.lit(means[c]).cast("double"))
         out = out.withColumn(f"{c}_filled", F.col(c).isNull() & filled.isNotNull()).withColumn(c, filled).drop(f"_fill_{c}")
