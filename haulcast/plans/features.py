@@ -530,8 +530,18 @@ CONTIGUOUS_FOLDS_SQL = (
 
 
 def fill_feature_medians(train: DataFrame, others: list[DataFrame], cols: list[str]) -> tuple[DataFrame, list[DataFrame], dict]:
-    """Fill NULL features with training medians, on the training rows and any other rows alike."""
-    meds = I.median_fills(train, cols)
+    """Fill NULL features with training medians, on the training rows and any other rows alike.
+
+    One count pass finds the columns that have gaps on any side; only those
+    need a median.
+    """
+    frames = [train] + list(others)
+    gappy = set()
+    for frame in frames:
+        row = frame.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).first()
+        gappy |= {c for c in cols if row[c]}
+    wanted = [c for c in cols if c in gappy]
+    meds = I.median_fills(train, wanted) if wanted else {}
     fill = {c: v for c, v in meds.items() if v is not None}
     return train.fillna(fill), [o.fillna(fill) for o in others], meds
 

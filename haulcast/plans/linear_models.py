@@ -105,11 +105,11 @@ def lasso_fit(spark: SparkSession, folder: str, alpha: float = 0.0001) -> DataFr
 
 def ridge_holdout_metrics(spark: SparkSession, folder: str, alpha: float = 10.0) -> DataFrame:
     """End-to-end slice: time split, training-median gap fill, features, scaling, ridge, hold-out error."""
-    cur = current_loads(spark, folder)
-    vocab = label_vocabulary_of(cur, distinct_scoring_loads(spark, folder))
+    cur = checkpointed(current_loads(spark, folder))
+    vocab = checkpointed(label_vocabulary_of(cur, distinct_scoring_loads(spark, folder)))
     cut, train, hold = training_side(cur, "80_20")
     meds = median_fills(train, GAP_COLUMNS)
-    rows = [encode(engineer(apply_fills(x, meds)), vocab, LABEL_COLUMNS) for x in (train, hold)]
+    rows = [checkpointed(encode(engineer(apply_fills(x, meds)), vocab, LABEL_COLUMNS)) for x in (train, hold)]
     train_f, (hold_f,), _ = fill_feature_medians(rows[0], [rows[1]], MODEL_FEATURES)
     state = {r["feature"]: (r["center"], r["scale"]) for r in fit_standardizer(train_f, MODEL_FEATURES).collect()}
     tr = apply_standardizer(train_f, state).withColumn("t", F.log1p("posted_rate"))
