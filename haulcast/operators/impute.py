@@ -77,13 +77,13 @@ def _cell(x: Column, lo: float, width: float) -> Column:
 def knn_fill_values(
     df: DataFrame,
     key: str,
-    target: str,
+    targets: list[str],
     coords: list[str],
     anchors: tuple[str, str],
     k: int = 5,
     per_cell: int = 8,
 ) -> DataFrame:
-    """``(key, fill)`` for each row whose ``target`` is NULL: the mean of ``target`` over its k nearest donors.
+    """``(key, target, fill)`` for each gap: the mean of that column over the row's k nearest donors.
 
     Exact, without forming all recipient-donor pairs.  The two ``anchors`` are
     coordinates that are never NULL; since the scaled distance is at least
@@ -93,35 +93,47 @@ def knn_fill_values(
     of cells (widened by a factor of four while it holds fewer than ``k``),
     takes the k-th distance there as ``r``, then joins every cell within ``r``
     and keeps the k nearest, ties broken by the smaller key.  Joins are
-    equi-joins on cell ids, so only the recipient side is replicated.
+    equi-joins on cell ids, so only the recipient side is replicated, and the
+    gaps of all target columns are searched in the same passes (a donor
+    counts for a target only when it has that column).
     """
     a1, a2 = anchors
     st = df.agg(
-        F.min(a1).alias("lo1"), F.max(a1).alias("hi1"), F.min(a2).alias("lo2"), F.max(a2).alias("hi2"), F.count(target).alias("n")
+        F.min(a1).alias("lo1"), F.max(a1).alias("hi1"), F.min(a2).alias("lo2"), F.max(a2).alias("hi2"), F.count(F.lit(1)).alias("n")
     ).first()
-    n_donors = int(st["n"] or 0)
     spark = df.sparkSession
-    if n_donors == 0 or st["lo1"] is None:
-        return spark.createDataFrame([], f"{key} string, fill double")
-    cells = max(1, int(math.sqrt(n_donors / per_cell)))
+    empty = spark.createDataFrame([], f"{key} string, target string, fill double")
+    if not st["n"] or st["lo1"] is None:
+        return empty
+    cells = max(1, int(math.sqrt(int(st["n"]) / per_cell)))
     w1 = (st["hi1"] - st["lo1"]) / cells or 1.0
     w2 = (st["hi2"] - st["lo2"]) / cells or 1.0
     lo1, lo2 = float(st["lo1"]), float(st["lo2"])
 
-    rec = df.where(F.col(target).isNull()).select(
-        F.col(key).alias("r_id"),
-        *[F.col(c).alias(f"r_{c}") for c in coords],
-        _cell(F.col(a1), lo1, w1).alias("r_c1"),
-        _cell(F.col(a2), lo2, w2).alias("r_c2"),
-    )
-    don = df.where(F.col(target).isNotNull()).select(
+    gaps = [
+        df.where(F.col(t).isNull()).select(
+            F.col(key).alias("r_id"),
+            F.lit(t).alias("target"),
+            *[F.col(c).alias(f"r_{c}") for c in coords],
+            _cell(F.col(a1), lo1, w1).alias("r_c1"),
+            _cell(F.col(a2), lo2, w2).alias("r_c2"),
+        )
+        for t in targets
+    ]
+    rec = gaps[0]
+    for g in gaps[1:]:
+        rec = rec.unionByName(g)
+    don = df.select(
         F.col(key).alias("d_id"),
-        F.col(target).alias("d_target"),
+        *[F.col(t).alias(f"d_t_{t}") for t in targets],
         *[F.col(c).alias(f"d_{c}") for c in coords],
         _cell(F.col(a1), lo1, w1).alias("c1"),
         _cell(F.col(a2), lo2, w2).alias("c2"),
     )
-    dist, m = _pair_distance(coords)
+    donor_value = F.lit(None).cast("double")
+    for t in targets:
+        donor_value = F.when(F.col("target") == t, F.col(f"d_t_{t}")).otherwise(donor_value)
+    dist, _ = _pair_distance(coords)
 
     def ring(frame: DataFrame, rad1: Column, rad2: Column) -> DataFrame:
         # Replicate each recipient over the cells of its square, clipped to the grid.
@@ -132,46 +144,50 @@ def knn_fill_values(
         )
 
     def candidates(frame: DataFrame) -> DataFrame:
-        return frame.join(don, ["c1", "c2"]).where(F.col("r_id") != F.col("d_id")).withColumn("dist", dist).where(
-            F.col("dist").isNotNull()
+        return (
+            frame.join(don, ["c1", "c2"])
+            .withColumn("d_value", donor_value)
+            .where(F.col("d_value").isNotNull() & (F.col("r_id") != F.col("d_id")))
+            .withColumn("dist", dist)
+            .where(F.col("dist").isNotNull())
         )
 
-    top_k = Window.partitionBy("r_id").orderBy("dist", "d_id")
-    radii = []
+    top_k = Window.partitionBy("target", "r_id").orderBy("dist", "d_id")
     rec = _cut_lineage(rec)
     open_recipients = rec.count()
+    radii = []
     pending = rec
     rho = 2
     while open_recipients:
         last = rho >= cells
-        cand = candidates(ring(pending, F.lit(rho), F.lit(rho)))
         kth = (
-            cand.withColumn("_rn", F.row_number().over(top_k))
+            candidates(ring(pending, F.lit(rho), F.lit(rho)))
+            .withColumn("_rn", F.row_number().over(top_k))
             .where(F.col("_rn") <= k)
-            .groupBy("r_id")
+            .groupBy("target", "r_id")
             .agg(F.count(F.lit(1)).alias("_n"), F.max("dist").alias("radius"))
         )
         # One row per open recipient; materialised so later levels do not redo this one.
         kth = _cut_lineage(kth)
-        done = kth.where(F.col("_n") >= k) if not last else kth
-        radii.append(done.select("r_id", "radius"))
+        done = kth if last else kth.where(F.col("_n") >= k)
+        radii.append(done.select("target", "r_id", "radius"))
         open_recipients -= done.count()
         if last:
             break
-        pending = pending.join(done.select("r_id"), "r_id", "left_anti")
+        pending = pending.join(done.select("target", "r_id"), ["target", "r_id"], "left_anti")
         rho *= 4
     if not radii:
-        return spark.createDataFrame([], f"{key} string, fill double")
+        return empty
     radius = radii[0]
     for extra in radii[1:]:
         radius = radius.unionByName(extra)
 
-    bounded = rec.join(radius, "r_id")
+    bounded = rec.join(radius, ["target", "r_id"])
     rad1 = F.ceil(F.col("radius") / F.lit(w1)).cast("long")
     rad2 = F.ceil(F.col("radius") / F.lit(w2)).cast("long")
     final = candidates(ring(bounded, rad1, rad2)).where(F.col("dist") <= F.col("radius"))
     nearest = final.withColumn("_rn", F.row_number().over(top_k)).where(F.col("_rn") <= k)
-    return nearest.groupBy(F.col("r_id").alias(key)).agg(F.avg("d_target").alias("fill"))
+    return nearest.groupBy(F.col("r_id").alias(key), "target").agg(F.avg("d_value").alias("fill"))
 
 
 def impute_knn(
@@ -188,12 +204,12 @@ def impute_knn(
     with no usable donor takes the column's observed mean.
     """
     means = mean_fills(df, cols)
-    coords_only = _cut_lineage(df.select(key, *list(dict.fromkeys(coords + cols))))
-    out = df
+    coords_only = df.select(key, *list(dict.fromkeys(coords + cols)))
+    # One row per gap; materialising it keeps later passes from redoing the search.
+    fills = _cut_lineage(knn_fill_values(coords_only, key, cols, coords, anchors, k))
+    wide = fills.groupBy(key).agg(*[F.max(F.when(F.col("target") == c, F.col("fill"))).alias(f"_fill_{c}") for c in cols])
+    out = df.join(wide, key, "left")
     for c in cols:
-        # The fill table has one row per gap; materialising it keeps later passes from redoing the search.
-        fills = _cut_lineage(knn_fill_values(coords_only, key, c, coords, anchors, k)).withColumnRenamed("fill", f"_fill_{c}")
-        out = out.join(fills, key, "left")
         filled = F.coalesce(F.col(c), F.col(f"_fill_{c}"), F.lit(means[c]).cast("double"))
         out = out.withColumn(f"{c}_filled", F.col(c).isNull() & filled.isNotNull()).withColumn(c, filled).drop(f"_fill_{c}")
     return out

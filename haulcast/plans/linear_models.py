@@ -202,3 +202,30 @@ def tune_linear_models(spark: SparkSession, folder: str) -> DataFrame:
         results,
         "model string, split string, best_params string, cv_r2_mean double, cv_r2_std double, MAE double, RMSE double, R2 double, MAPE double, group string",
     )
+
+
+def grid_search_model(spark: SparkSession, folder: str, family: str = "Ridge", split: str = "80_20") -> DataFrame:
+    """Every candidate of a linear family scored by mean five-fold RMSE on the log target; the best is refitted.
+
+    One row per candidate; ``chosen`` marks the lowest mean RMSE (earlier
+    candidate on ties) and carries the refitted model's hold-out R2 in dollars.
+    """
+    prep = prepare(feature_rows(spark, folder), split)
+    folds = _fold_moments(prep)
+    total = None
+    for m in folds.values():
+        total = m if total is None else total + m
+    cands = _candidates(family)
+    summaries = [_summarise(L.fold_scores(folds, fit)) for _, fit in cands]
+    best = min(range(len(cands)), key=lambda i: (summaries[i][0], i))
+    b, w = cands[best][1](total)
+    scored = prep.holdout.select(F.col("posted_rate").alias("y"), from_log(L.predict_expr(MODEL_FEATURES, b, w), 0.0).alias("p"))
+    holdout_r2 = regression_metrics(scored.withColumn("_g", F.lit(1)), ["_g"]).first()["R2"]
+    rows = [
+        (family, split, json.dumps(p, sort_keys=True), s[0], s[1], s[2], i == best, holdout_r2 if i == best else None)
+        for i, ((p, _), s) in enumerate(zip(cands, summaries))
+    ]
+    return spark.createDataFrame(
+        rows,
+        "model string, split string, params string, mean_rmse double, cv_r2_mean double, cv_r2_std double, chosen boolean, holdout_R2 double",
+    )

@@ -505,3 +505,38 @@ def approx_lane_rate_quantiles(spark: SparkSession, folder: str, accuracy: int =
         F.count(F.lit(1)).alias("n_loads"), F.percentile_approx("posted_rate", [0.5, 0.9], accuracy).alias("q")
     )
     return agg.select("pickup", "delivery", F.col("n_loads").cast("long"), F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
+
+
+def arrival_lag(spark: SparkSession, folder: str, late_days: int = 7) -> DataFrame:
+    """Feed latency per load month: current loads, mean and max days from load date to arrival, late share.
+
+    The lag is whole days from ``date`` to the day of ``recorded_at``; a load is
+    late when it arrives more than ``late_days`` days after its date.
+    """
+    cur = current_loads(spark, folder)
+    lag = F.datediff(F.to_date("recorded_at"), F.col("date"))
+    return (
+        cur.select(F.month("date").alias("month"), lag.alias("lag"))
+        .groupBy("month")
+        .agg(
+            F.count(F.lit(1)).alias("n_loads"),
+            F.avg("lag").alias("mean_lag_days"),
+            F.max("lag").alias("max_lag_days"),
+            F.count_if(F.col("lag") > late_days).alias("n_late"),
+        )
+        .select(
+            F.col("month").cast("int"),
+            F.col("n_loads").cast("long"),
+            "mean_lag_days",
+            F.col("max_lag_days").cast("int"),
+            F.col("n_late").cast("long"),
+            (F.col("n_late") * 100.0 / F.col("n_loads")).alias("late_pct"),
+        )
+    )
+
+
+ARRIVAL_LAG_SQL = (
+    f"WITH {CURRENT_LOADS_CTE}, l AS (SELECT month(date)::INTEGER AS month, date_diff('day', date, CAST(recorded_at AS DATE)) AS lag FROM cur) "
+    "SELECT month, count(*)::BIGINT AS n_loads, avg(lag) AS mean_lag_days, max(lag)::INTEGER AS max_lag_days, "
+    "count(*) FILTER (WHERE lag > 7)::BIGINT AS n_late, 100.0 * count(*) FILTER (WHERE lag > 7) / count(*) AS late_pct FROM l GROUP BY month"
+)

@@ -256,3 +256,45 @@ TOP_MODELS_NORMALIZED_SQL = (
     "t AS (SELECT *, row_number() OVER (ORDER BY R2 DESC NULLS LAST, model) AS rk FROM lb WHERE split = '70_30') "
     "SELECT model, rk::INTEGER AS rank, R2, cv_r2_mean, 1 - RMSE / mr AS rmse_score, 1 - MAE / mm AS mae_score FROM t, mx WHERE rk <= 5"
 )
+
+
+def quote_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: logged quotes, resends, missing prices, quotes for unknown loads, hold-out and fold counts.
+
+    A feed-quality view of the quote log: every stored quote row is counted.
+    """
+    runs = read_table(spark, folder, "model_runs").select("run_id", "model", "split")
+    raw = read_table(spark, folder, "rate_quotes")
+    known = current_loads(spark, folder).select("load_id", F.lit(True).alias("_known"))
+    q = raw.join(known, "load_id", "left")
+    agg = q.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct("quote_id").alias("n_quotes"),
+        F.count_if(F.col("predicted_rate").isNull() | F.isnan("predicted_rate")).alias("n_missing_price"),
+        F.count_if(F.col("_known").isNull()).alias("n_unknown_load"),
+        F.count_if(F.col("fold").isNull()).alias("n_holdout_rows"),
+        F.count_if(F.col("fold").isNotNull()).alias("n_fold_rows"),
+    )
+    return runs.join(agg, "run_id", "left").select(
+        "run_id",
+        "model",
+        "split",
+        *[
+            F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+            for c in ["n_rows", "n_quotes", "n_missing_price", "n_unknown_load", "n_holdout_rows", "n_fold_rows"]
+        ],
+    )
+
+
+QUOTE_COVERAGE_SQL = (
+    f"WITH {CURRENT_LOADS_CTE}, a AS (SELECT run_id, count(*) AS n_rows, count(DISTINCT quote_id) AS n_quotes, "
+    "count(*) FILTER (WHERE predicted_rate IS NULL OR isnan(predicted_rate)) AS n_missing_price, "
+    "count(*) FILTER (WHERE load_id NOT IN (SELECT load_id FROM cur)) AS n_unknown_load, "
+    "count(*) FILTER (WHERE fold IS NULL) AS n_holdout_rows, count(*) FILTER (WHERE fold IS NOT NULL) AS n_fold_rows "
+    "FROM rate_quotes GROUP BY run_id) SELECT r.run_id, r.model, r.split, "
+    + ", ".join(
+        f"coalesce(a.{c}, 0)::BIGINT AS {c}"
+        for c in ["n_rows", "n_quotes", "n_missing_price", "n_unknown_load", "n_holdout_rows", "n_fold_rows"]
+    )
+    + " FROM model_runs r LEFT JOIN a USING (run_id)"
+)
