@@ -79,44 +79,52 @@ def knn_fill_values(
     key: str,
     targets: list[str],
     coords: list[str],
-    anchors: tuple[str, str],
+    anchors: tuple[str, ...],
     k: int = 5,
-    per_cell: int = 8,
+    per_cell: float = 0.5,
 ) -> DataFrame:
     """``(key, target, fill)`` for each gap: the mean of that column over the row's k nearest donors.
 
-    Exact, without forming all recipient-donor pairs.  The two ``anchors`` are
-    coordinates that are never NULL; since the scaled distance is at least
-    the Euclidean distance over the anchors, any donor within radius ``r``
-    lies within ``r`` on each anchor.  Rows are placed on an equal-width grid
-    over the anchors.  Each recipient first gathers donors from a small square
-    of cells (widened by a factor of four while it holds fewer than ``k``),
-    takes the k-th distance there as ``r``, then joins every cell within ``r``
-    and keeps the k nearest, ties broken by the smaller key.  Joins are
-    equi-joins on cell ids, so only the recipient side is replicated, and the
-    gaps of all target columns are searched in the same passes (a donor
-    counts for a target only when it has that column).
+    Exact, without forming all recipient-donor pairs.  The scaled distance is
+    at least the Euclidean distance over any coordinates present in both rows,
+    so a donor within radius ``r`` lies within ``r`` on each shared anchor.
+    Rows are placed on an equal-width grid over the ``anchors``; an anchor
+    that can be NULL gets an extra cell (-1) for rows lacking it, which every
+    recipient searches, and a recipient lacking it searches that whole axis.
+    Each recipient first gathers donors from a small box of cells (widened by
+    a factor of four while it holds fewer than ``k``), takes the k-th distance
+    there as ``r``, then joins every cell within ``r`` and keeps the k nearest,
+    ties broken by the smaller key.  Joins are equi-joins on cell ids, so only
+    the recipient side is replicated, and the gaps of all target columns are
+    searched in the same passes (a donor counts for a target only when it has
+    that column).
     """
-    a1, a2 = anchors
+    anchors = list(anchors)
     st = df.agg(
-        F.min(a1).alias("lo1"), F.max(a1).alias("hi1"), F.min(a2).alias("lo2"), F.max(a2).alias("hi2"), F.count(F.lit(1)).alias("n")
+        F.count(F.lit(1)).alias("n"),
+        *[F.min(a).alias(f"lo_{a}") for a in anchors],
+        *[F.max(a).alias(f"hi_{a}") for a in anchors],
+        *[F.count_if(F.col(a).isNull()).alias(f"null_{a}") for a in anchors],
     ).first()
     spark = df.sparkSession
     empty = spark.createDataFrame([], f"{key} string, target string, fill double")
-    if not st["n"] or st["lo1"] is None:
+    if not st["n"] or any(st[f"lo_{a}"] is None for a in anchors):
         return empty
-    cells = max(1, int(math.sqrt(int(st["n"]) / per_cell)))
-    w1 = (st["hi1"] - st["lo1"]) / cells or 1.0
-    w2 = (st["hi2"] - st["lo2"]) / cells or 1.0
-    lo1, lo2 = float(st["lo1"]), float(st["lo2"])
+    cells = max(1, int((int(st["n"]) / per_cell) ** (1.0 / len(anchors))))
+    lo = {a: float(st[f"lo_{a}"]) for a in anchors}
+    width = {a: (float(st[f"hi_{a}"]) - lo[a]) / cells or 1.0 for a in anchors}
+    nullable = {a: bool(st[f"null_{a}"]) for a in anchors}
+
+    def cell_of(a: str) -> Column:
+        c = _cell(F.col(a), lo[a], width[a])
+        return F.coalesce(c, F.lit(-1).cast("long")) if nullable[a] else c
 
     gaps = [
         df.where(F.col(t).isNull()).select(
             F.col(key).alias("r_id"),
             F.lit(t).alias("target"),
             *[F.col(c).alias(f"r_{c}") for c in coords],
-            _cell(F.col(a1), lo1, w1).alias("r_c1"),
-            _cell(F.col(a2), lo2, w2).alias("r_c2"),
+            *[cell_of(a).alias(f"r_cell_{i}") for i, a in enumerate(anchors)],
         )
         for t in targets
     ]
@@ -127,25 +135,31 @@ def knn_fill_values(
         F.col(key).alias("d_id"),
         *[F.col(t).alias(f"d_t_{t}") for t in targets],
         *[F.col(c).alias(f"d_{c}") for c in coords],
-        _cell(F.col(a1), lo1, w1).alias("c1"),
-        _cell(F.col(a2), lo2, w2).alias("c2"),
+        *[cell_of(a).alias(f"cell_{i}") for i, a in enumerate(anchors)],
     )
     donor_value = F.lit(None).cast("double")
     for t in targets:
         donor_value = F.when(F.col("target") == t, F.col(f"d_t_{t}")).otherwise(donor_value)
     dist, _ = _pair_distance(coords)
-
-    def ring(frame: DataFrame, rad1: Column, rad2: Column) -> DataFrame:
-        # Replicate each recipient over the cells of its square, clipped to the grid.
-        return frame.withColumn(
-            "c1", F.explode(F.sequence(F.greatest(F.col("r_c1") - rad1, F.lit(0)), F.least(F.col("r_c1") + rad1, F.lit(cells))))
-        ).withColumn(
-            "c2", F.explode(F.sequence(F.greatest(F.col("r_c2") - rad2, F.lit(0)), F.least(F.col("r_c2") + rad2, F.lit(cells))))
-        )
+    cell_cols = [f"cell_{i}" for i in range(len(anchors))]
+
+    def ring(frame: DataFrame, radius_of) -> DataFrame:
+        # Replicate each recipient over the cells of its box, clipped to the grid.
+        out = frame
+        for i, a in enumerate(anchors):
+            here = F.col(f"r_cell_{i}")
+            rad = radius_of(a)
+            span = F.sequence(F.greatest(here - rad, F.lit(0).cast("long")), F.least(here + rad, F.lit(cells).cast("long")))
+            if nullable[a]:
+                span = F.when(here < 0, F.sequence(F.lit(-1).cast("long"), F.lit(cells).cast("long"))).otherwise(
+                    F.array_union(span, F.array(F.lit(-1).cast("long")))
+                )
+            out = out.withColumn(f"cell_{i}", F.explode(span))
+        return out
 
     def candidates(frame: DataFrame) -> DataFrame:
         return (
-            frame.join(don, ["c1", "c2"])
+            frame.join(don, cell_cols)
             .withColumn("d_value", donor_value)
             .where(F.col("d_value").isNotNull() & (F.col("r_id") != F.col("d_id")))
             .withColumn("dist", dist)
@@ -161,7 +175,7 @@ def knn_fill_values(
     while open_recipients:
         last = rho >= cells
         kth = (
-            candidates(ring(pending, F.lit(rho), F.lit(rho)))
+            candidates(ring(pending, lambda a, r=rho: F.lit(r).cast("long")))
             .withColumn("_rn", F.row_number().over(top_k))
             .where(F.col("_rn") <= k)
             .groupBy("target", "r_id")
@@ -183,9 +197,9 @@ def knn_fill_values(
         radius = radius.unionByName(extra)
 
     bounded = rec.join(radius, ["target", "r_id"])
-    rad1 = F.ceil(F.col("radius") / F.lit(w1)).cast("long")
-    rad2 = F.ceil(F.col("radius") / F.lit(w2)).cast("long")
-    final = candidates(ring(bounded, rad1, rad2)).where(F.col("dist") <= F.col("radius"))
+    final = candidates(ring(bounded, lambda a: F.ceil(F.col("radius") / F.lit(width[a])).cast("long"))).where(
+        F.col("dist") <= F.col("radius")
+    )
     nearest = final.withColumn("_rn", F.row_number().over(top_k)).where(F.col("_rn") <= k)
     return nearest.groupBy(F.col("r_id").alias(key), "target").agg(F.avg("d_value").alias("fill"))
 
@@ -195,7 +209,7 @@ def impute_knn(
     key: str,
     cols: list[str],
     coords: list[str],
-    anchors: tuple[str, str],
+    anchors: tuple[str, ...],
     k: int = 5,
 ) -> DataFrame:
     """Fill each gap with the mean of that column over the k nearest rows that have it.
@@ -205,8 +219,17 @@ def impute_knn(
     """
     means = mean_fills(df, cols)
     coords_only = df.select(key, *list(dict.fromkeys(coords + cols)))
+    # A gap column cannot prune its own search (its recipients lack it), so each
+    # column searches on the other anchors; columns sharing an anchor set share passes.
+    by_anchors: dict[tuple[str, ...], list[str]] = {}
+    for c in cols:
+        by_anchors.setdefault(tuple(a for a in anchors if a != c), []).append(c)
+    parts = [knn_fill_values(coords_only, key, group, coords, axes, k) for axes, group in by_anchors.items()]
+    found = parts[0]
+    for extra in parts[1:]:
+        found = found.unionByName(extra)
     # One row per gap; materialising it keeps later passes from redoing the search.
-    fills = _cut_lineage(knn_fill_values(coords_only, key, cols, coords, anchors, k))
+    fills = _cut_lineage(found)
     wide = fills.groupBy(key).agg(*[F.max(F.when(F.col("target") == c, F.col("fill"))).alias(f"_fill_{c}") for c in cols])
     out = df.join(wide, key, "left")
     for c in cols:

@@ -24,8 +24,8 @@ from haulcast.sources.tables import (
 GAP_COLUMNS = ["weight", "market_index"]
 # Nearest-neighbour coordinates: the nine unscaled doubles, the label included.
 KNN_COORDS = NUMERIC_COLUMNS
-# Never-null coordinates used to prune the neighbour search.
-KNN_ANCHORS = ("posted_rate", "distance")
+# Wide-ranging coordinates that bound the neighbour search (weight may be missing; the search allows for it).
+KNN_ANCHORS = ("posted_rate", "distance", "weight")
 LABEL_COLUMNS = ["equipment", "pickup", "delivery"]
 
 # The 24 model features, in model order.

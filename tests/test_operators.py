@@ -110,7 +110,7 @@ def test_knn_matches_brute_force_with_ties_and_gaps(spark):
     pdf.loc[7, "w"] = np.nan
     coords = ["a", "b", "c", "w", "m"]
     df = nan_to_null(spark.createDataFrame(pdf))
-    got = I.impute_knn(df, "id", ["w", "m"], coords, ("a", "b"), k=5).toPandas().set_index("id")
+    got = I.impute_knn(df, "id", ["w", "m"], coords, ("a", "b", "w"), k=5).toPandas().set_index("id")
     for target in ("w", "m"):
         want = _brute_knn(pdf, target, coords, 5)
         for key, v in want.items():
