@@ -81,7 +81,7 @@ def engineer(df: DataFrame, include_rate: bool = True) -> DataFrame:
 
 def date_features(spark: SparkSession, folder: str) -> DataFrame:
     """Calendar parts of each current load's date."""
-    cur = current_loads(spark, folder)
+    cur = current_loads(spark, folder, ["date"])
     return with_date_parts(cur).select("load_id", "year", "month", "day", "dayofweek", "weekofyear", "quarter", "is_weekend")
 
 
@@ -94,7 +94,7 @@ DATE_FEATURES_SQL = (
 
 def lane_geo_features(spark: SparkSession, folder: str) -> DataFrame:
     """Great-circle miles, road gap, coordinate differences, per-mile ratios and market-quote product."""
-    cur = current_loads(spark, folder).withColumns(lane_geo_columns(True))
+    cur = current_loads(spark, folder, ["pickup_lat", "pickup_lon", "delivery_lat", "delivery_lon", "distance", "weight", "market_index", "quote_signal", "posted_rate"]).withColumns(lane_geo_columns(True))
     return cur.select(
         "load_id", "haversine_miles", "distance_diff", "lat_diff", "lon_diff", "rate_per_mile", "weight_per_mile", "mkt_x_quote"
     )
@@ -115,7 +115,7 @@ LANE_GEO_FEATURES_SQL = (
 
 def weight_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """Right-closed weight band of each current load's raw weight."""
-    cur = current_loads(spark, folder)
+    cur = current_loads(spark, folder, ["weight"])
     return cur.select("load_id", "weight", weight_bucket("weight").alias("weight_bucket"))
 
 
@@ -142,7 +142,7 @@ def _outlier_flag(lo, hi) -> F.Column:
 
 def rate_outlier_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Log-price outliers beyond three sample standard deviations, and negative weights; rows kept."""
-    cur = current_loads(spark, folder)
+    cur = current_loads(spark, folder, ["weight", "posted_rate"])
     lo, hi = _log_rate_bounds(cur)
     return cur.select(
         "load_id",
@@ -474,7 +474,7 @@ def fill_scoring_medians(spark: SparkSession, folder: str) -> DataFrame:
 
 def time_split(spark: SparkSession, folder: str) -> DataFrame:
     """Cut-off day, size and date range of each side of the 80/20 and 70/30 hold-outs."""
-    cur = current_loads(spark, folder).select("date")
+    cur = current_loads(spark, folder, ["date"]).select("date")
     parts = []
     for name, frac in SPLITS.items():
         cut = cutoff_date(cur, "date", frac)
@@ -516,7 +516,7 @@ def training_side(df: DataFrame, split: str = "80_20") -> tuple[object, DataFram
 
 def contiguous_folds(spark: SparkSession, folder: str, split: str = "80_20", k: int = 5) -> DataFrame:
     """Five unshuffled consecutive folds over the training side, ordered by (date, load_id)."""
-    _, train, _ = training_side(current_loads(spark, folder), split)
+    _, train, _ = training_side(current_loads(spark, folder, ["date"]), split)
     return assign_folds(train.select("load_id", "date"), ["date", "load_id"], k).select("load_id", "fold")
 
 
@@ -636,7 +636,7 @@ def build_scenario_inputs(spark: SparkSession, folder: str) -> DataFrame:
 
 def rate_histogram(spark: SparkSession, folder: str, bins: int = 80) -> DataFrame:
     """Eighty equal-width bins of the posted rate and of its log1p."""
-    cur = current_loads(spark, folder)
+    cur = current_loads(spark, folder, ["posted_rate"])
     long = cur.select(
         F.explode(
             F.array(
@@ -674,7 +674,7 @@ RATE_HISTOGRAM_SQL = f"WITH {CURRENT_LOADS_CTE}, {_RATE_HIST[0]} {_RATE_HIST[1]}
 
 def feature_histograms(spark: SparkSession, folder: str, bins: int = 50) -> DataFrame:
     """Fifty equal-width bins per numeric column, with the column's mean and exact median."""
-    cur = current_loads(spark, folder)
+    cur = current_loads(spark, folder, NUMERIC_COLUMNS)
     long = unpivot(cur, NUMERIC_COLUMNS)
     hist = D.histogram_long(long, ["column_name"], bins)
     stats = long.groupBy("column_name").agg(F.avg("value").alias("mean"))
@@ -694,7 +694,7 @@ FEATURE_HISTOGRAMS_SQL = (
 
 def box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Box-plot numbers of each numeric column."""
-    cur = current_loads(spark, folder)
+    cur = current_loads(spark, folder, NUMERIC_COLUMNS)
     return D.box_stats_long(unpivot(cur, NUMERIC_COLUMNS), ["column_name"]).drop("n")
 
 
@@ -726,7 +726,7 @@ def rate_box_by_group(spark: SparkSession, folder: str) -> DataFrame:
 
 def density_curve(spark: SparkSession, folder: str, points: int = 100) -> DataFrame:
     """Gaussian kernel density of the posted rate at one hundred points."""
-    return D.density_curve(current_loads(spark, folder), "posted_rate", points)
+    return D.density_curve(current_loads(spark, folder, ["posted_rate"]), "posted_rate", points)
 
 
 DENSITY_CURVE_SQL = (
@@ -741,7 +741,7 @@ DENSITY_CURVE_SQL = (
 
 def scatter_bins(spark: SparkSession, folder: str, bins: int = 50) -> DataFrame:
     """2-D counts of distance against posted rate and against great-circle miles."""
-    cur = current_loads(spark, folder)
+    cur = current_loads(spark, folder, ["pickup_lat", "pickup_lon", "delivery_lat", "delivery_lon", "distance", "posted_rate"])
     hv = haversine_miles("pickup_lat", "pickup_lon", "delivery_lat", "delivery_lon")
     long = cur.select(
         F.explode(

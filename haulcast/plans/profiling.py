@@ -86,7 +86,7 @@ MISSING_SUMMARY_SQL = (
 
 def numeric_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Count, mean, spread, quartiles, extremes, adjusted skewness and kurtosis of the nine numeric columns."""
-    return P.numeric_profile(current_loads(spark, folder), NUMERIC_COLUMNS)
+    return P.numeric_profile(current_loads(spark, folder, NUMERIC_COLUMNS), NUMERIC_COLUMNS)
 
 
 _NUM_PROFILE_PARTS = " UNION ALL ".join(
@@ -102,7 +102,7 @@ NUMERIC_PROFILE_SQL = f"WITH {CURRENT_LOADS_CTE} {_NUM_PROFILE_PARTS}"
 
 def categorical_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Count, distinct values and the most frequent value of pickup, delivery and equipment."""
-    return P.categorical_profile(current_loads(spark, folder), TEXT_COLUMNS)
+    return P.categorical_profile(current_loads(spark, folder, TEXT_COLUMNS), TEXT_COLUMNS)
 
 
 _CAT_PARTS = " UNION ALL ".join(
@@ -118,7 +118,7 @@ CATEGORICAL_PROFILE_SQL = (
 
 def top_values(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The twenty most frequent values of each text column."""
-    return P.top_values(current_loads(spark, folder), TEXT_COLUMNS, k)
+    return P.top_values(current_loads(spark, folder, TEXT_COLUMNS), TEXT_COLUMNS, k)
 
 
 TOP_VALUES_SQL = (
@@ -130,7 +130,7 @@ TOP_VALUES_SQL = (
 
 def iqr_outliers(spark: SparkSession, folder: str, k: float = 1.5) -> DataFrame:
     """Values outside the interquartile fences of each numeric column."""
-    return P.iqr_outliers(current_loads(spark, folder), NUMERIC_COLUMNS, k)
+    return P.iqr_outliers(current_loads(spark, folder, NUMERIC_COLUMNS), NUMERIC_COLUMNS, k)
 
 
 _IQR_PARTS = " UNION ALL ".join(
@@ -147,7 +147,7 @@ IQR_OUTLIERS_SQL = f"WITH {CURRENT_LOADS_CTE} {_IQR_PARTS}"
 
 def zscore_outliers(spark: SparkSession, folder: str, z: float = 3.0) -> DataFrame:
     """Values more than three population standard deviations from the mean."""
-    return P.zscore_outliers(current_loads(spark, folder), NUMERIC_COLUMNS, z)
+    return P.zscore_outliers(current_loads(spark, folder, NUMERIC_COLUMNS), NUMERIC_COLUMNS, z)
 
 
 _Z_PARTS = " UNION ALL ".join(
@@ -162,7 +162,7 @@ ZSCORE_OUTLIERS_SQL = f"WITH {CURRENT_LOADS_CTE} {_Z_PARTS}"
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Pairwise-complete Pearson correlation of every ordered pair of numeric columns."""
-    return P.correlation_matrix(current_loads(spark, folder), NUMERIC_COLUMNS)
+    return P.correlation_matrix(current_loads(spark, folder, NUMERIC_COLUMNS), NUMERIC_COLUMNS)
 
 
 _CORR_PARTS = " UNION ALL ".join(
@@ -184,7 +184,7 @@ CORRELATION_MATRIX_SQL = f"WITH {CURRENT_LOADS_CTE} {_CORR_PARTS}"
 def target_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Numeric columns ranked by correlation with the posted rate."""
     cols = [c for c in NUMERIC_COLUMNS if c != "posted_rate"]
-    return P.target_correlation(current_loads(spark, folder), cols, "posted_rate")
+    return P.target_correlation(current_loads(spark, folder, NUMERIC_COLUMNS), cols, "posted_rate")
 
 
 _TC_PARTS = " UNION ALL ".join(
@@ -202,7 +202,7 @@ TARGET_CORRELATION_SQL = (
 
 def target_skew(spark: SparkSession, folder: str) -> DataFrame:
     """Adjusted skewness of the posted rate before and after log1p."""
-    cur = current_loads(spark, folder).select(F.col("posted_rate").alias("y")).where(F.col("y").isNotNull())
+    cur = current_loads(spark, folder, ["posted_rate"]).select(F.col("posted_rate").alias("y")).where(F.col("y").isNotNull())
     lg = F.log1p("y")
     one = cur.agg(
         F.count(F.lit(1)).alias("n"),
@@ -228,7 +228,7 @@ TARGET_SKEW_SQL = (
 
 def rate_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Mean posted rate and load count per calendar month."""
-    cur = current_loads(spark, folder)
+    cur = current_loads(spark, folder, ["date", "posted_rate"])
     return (
         cur.groupBy(F.month("date").alias("month"))
         .agg(F.count(F.lit(1)).alias("n_loads"), F.avg("posted_rate").alias("mean_rate"))
@@ -244,7 +244,7 @@ RATE_BY_MONTH_SQL = (
 
 def rate_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     """Mean posted rate and load count per weekday, Monday = 0."""
-    cur = current_loads(spark, folder)
+    cur = current_loads(spark, folder, ["date", "posted_rate"])
     return (
         cur.groupBy(F.weekday("date").alias("dayofweek"))
         .agg(F.count(F.lit(1)).alias("n_loads"), F.avg("posted_rate").alias("mean_rate"))
@@ -260,7 +260,7 @@ RATE_BY_WEEKDAY_SQL = (
 
 def distinct_cities(spark: SparkSession, folder: str) -> DataFrame:
     """Sorted distinct pickup and delivery names with their position and load counts."""
-    vc = P.value_counts(current_loads(spark, folder), ["pickup", "delivery"])
+    vc = P.value_counts(current_loads(spark, folder, ["pickup", "delivery"]), ["pickup", "delivery"])
     # Windows run per column over its (small) vocabulary, not over load rows.
     w = Window.partitionBy("column_name").orderBy("value")
     return vc.select(
@@ -343,7 +343,7 @@ LOAD_QUALITY_RULES_SQL = (
 
 def monthly_lane_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Per lane and month: loads, exact median rate per mile and mean posted rate."""
-    cur = current_loads(spark, folder).where(F.col("distance") > 0)
+    cur = current_loads(spark, folder, ["pickup", "delivery", "date", "distance", "posted_rate"]).where(F.col("distance") > 0)
     keyed = cur.select(
         "pickup", "delivery", F.month("date").alias("month"), (F.col("posted_rate") / F.col("distance")).alias("rpm"), "posted_rate"
     )
@@ -364,7 +364,7 @@ MONTHLY_LANE_RATES_SQL = (
 
 def equipment_market_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly median rate per mile and mean market index per equipment type."""
-    cur = current_loads(spark, folder).select(
+    cur = current_loads(spark, folder, ["date", "equipment", "distance", "posted_rate", "market_index"]).select(
         week_start("date").alias("week_start"),
         "equipment",
         F.when(F.col("distance") > 0, F.col("posted_rate") / F.col("distance")).alias("rpm"),
@@ -451,7 +451,7 @@ SCORING_DRIFT_SQL = f"WITH {CURRENT_LOADS_CTE}, {SCORING_LOADS_CTE} {_DRIFT_PART
 
 def approx_numeric_profile(spark: SparkSession, folder: str, accuracy: int = 1000) -> DataFrame:
     """Exact count, min and max with sketch quartiles (rank error at most 1% of n) per numeric column."""
-    cur = current_loads(spark, folder)
+    cur = current_loads(spark, folder, NUMERIC_COLUMNS)
     aggs = []
     for i, c in enumerate(NUMERIC_COLUMNS):
         v = F.when(is_finite(F.col(c)), F.col(c))
@@ -484,7 +484,7 @@ def approx_numeric_profile(spark: SparkSession, folder: str, accuracy: int = 100
 
 def approx_distinct_lanes(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Per pickup: exact loads and HyperLogLog++ counts of distinct deliveries and delivery-equipment pairs."""
-    cur = current_loads(spark, folder)
+    cur = current_loads(spark, folder, ["pickup", "delivery", "equipment"])
     agg = cur.groupBy("pickup").agg(
         F.count(F.lit(1)).alias("n_loads"),
         F.approx_count_distinct("delivery", rsd).alias("d"),
@@ -500,7 +500,7 @@ def approx_distinct_lanes(spark: SparkSession, folder: str, rsd: float = 0.01) -
 
 def approx_lane_rate_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
     """Per lane: exact load count and sketch median and 90th percentile of the posted rate."""
-    cur = current_loads(spark, folder)
+    cur = current_loads(spark, folder, ["pickup", "delivery", "posted_rate"])
     agg = cur.groupBy("pickup", "delivery").agg(
         F.count(F.lit(1)).alias("n_loads"), F.percentile_approx("posted_rate", [0.5, 0.9], accuracy).alias("q")
     )
@@ -513,7 +513,7 @@ def arrival_lag(spark: SparkSession, folder: str, late_days: int = 7) -> DataFra
     The lag is whole days from ``date`` to the day of ``recorded_at``; a load is
     late when it arrives more than ``late_days`` days after its date.
     """
-    cur = current_loads(spark, folder)
+    cur = current_loads(spark, folder, ["date", "recorded_at"])
     lag = F.datediff(F.to_date("recorded_at"), F.col("date"))
     return (
         cur.select(F.month("date").alias("month"), lag.alias("lag"))

@@ -20,7 +20,7 @@ TUNED_SPLITS = ["80_20", "70_30"]
 
 def usable_quotes(spark: SparkSession, folder: str, cur: DataFrame | None = None) -> DataFrame:
     """Distinct quotes with a price, joined to their current load (``y`` actual, ``p`` predicted)."""
-    cur = cur if cur is not None else current_loads(spark, folder)
+    cur = cur if cur is not None else current_loads(spark, folder, ["date", "equipment", "weight", "posted_rate"])
     q = distinct_quotes(spark, folder).where(F.col("predicted_rate").isNotNull())
     loads = cur.select("load_id", "date", "equipment", "weight", F.col("posted_rate").alias("y"))
     return q.join(loads, "load_id").withColumn("p", F.col("predicted_rate"))
@@ -265,7 +265,7 @@ def quote_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """
     runs = read_table(spark, folder, "model_runs").select("run_id", "model", "split")
     raw = read_table(spark, folder, "rate_quotes")
-    known = current_loads(spark, folder).select("load_id", F.lit(True).alias("_known"))
+    known = current_loads(spark, folder, []).select("load_id", F.lit(True).alias("_known"))
     q = raw.join(known, "load_id", "left")
     agg = q.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n_rows"),

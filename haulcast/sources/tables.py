@@ -123,15 +123,6 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     )
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Overwrite ``path`` with ``df`` as Parquet or headed CSV."""
-    writer = df.write.mode("overwrite")
-    if fmt == "csv":
-        writer.option("header", True).csv(path)
-    else:
-        writer.parquet(path)
-
-
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Replace NaN by NULL in every double column, leaving other columns untouched."""
     cols = []
@@ -158,14 +149,23 @@ def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
     )
 
 
-def current_loads_of(loads: DataFrame) -> DataFrame:
-    """The current version of each load: latest ``recorded_at`` per ``load_id``, NaN as NULL."""
+def current_loads_of(loads: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The current version of each load: latest ``recorded_at`` per ``load_id``, NaN as NULL.
+
+    ``columns`` limits the carried columns (the key and ``recorded_at`` are
+    always used), so the scan reads only what the caller needs.
+    """
+    if columns is not None:
+        keep = list(dict.fromkeys(["load_id", *columns, "recorded_at"]))
+        loads = loads.select(*keep)
+        out = nan_to_null(latest_per_key(loads, "load_id", "recorded_at"))
+        return out.select(*list(dict.fromkeys(["load_id", *columns])))
     return nan_to_null(latest_per_key(loads, "load_id", "recorded_at"))
 
 
-def current_loads(spark: SparkSession, folder: str) -> DataFrame:
-    """Current labelled loads read from ``folder``."""
-    return current_loads_of(read_table(spark, folder, "loads"))
+def current_loads(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    """Current labelled loads read from ``folder`` (optionally only ``columns`` besides the key)."""
+    return current_loads_of(read_table(spark, folder, "loads"), columns)
 
 
 def distinct_scoring_loads_of(scoring: DataFrame) -> DataFrame:
