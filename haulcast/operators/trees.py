@@ -1,10 +1,10 @@
-"""Tree learners from MLlib, configured as the reference's model presets.
+"""Tree learners from MLlib, configured as named pricing-model presets.
 
 MLlib bins features, grows trees level by level and samples columns per
 node, so results are close to but not value-for-value those of other
 libraries.  Squared-error boosting in MLlib fits twice the residual with a
 first tree of weight 1, so a learning rate ``r`` maps to ``stepSize = r / 2``.
-Label codes stay plain numbers (no category metadata), as in the reference.
+Label codes stay plain numbers (no category metadata), so trees split them as ordered values.
 """
 
 from __future__ import annotations
