@@ -18,10 +18,11 @@ from haulcast.sources.tables import current_loads, distinct_quotes, read_table
 TUNED_SPLITS = ["80_20", "70_30"]
 
 
-def usable_quotes(spark: SparkSession, folder: str, cur: DataFrame | None = None) -> DataFrame:
+def usable_quotes(spark: SparkSession, folder: str, cur: DataFrame | None = None, holdout_only: bool = False) -> DataFrame:
     """Distinct quotes with a price, joined to their current load (``y`` actual, ``p`` predicted)."""
     cur = cur if cur is not None else current_loads(spark, folder, ["date", "equipment", "weight", "posted_rate"])
-    q = distinct_quotes(spark, folder).where(F.col("predicted_rate").isNotNull())
+    priced = F.col("predicted_rate").isNotNull() & ~F.isnan("predicted_rate")
+    q = distinct_quotes(spark, folder, (priced & F.col("fold").isNull()) if holdout_only else priced)
     loads = cur.select("load_id", "date", "equipment", "weight", F.col("posted_rate").alias("y"))
     return q.join(loads, "load_id").withColumn("p", F.col("predicted_rate"))
 
@@ -29,7 +30,7 @@ def usable_quotes(spark: SparkSession, folder: str, cur: DataFrame | None = None
 def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Dollar-scale hold-out error of every model run."""
     runs = read_table(spark, folder, "model_runs").select("run_id", "model", "split")
-    hold = usable_quotes(spark, folder).where(F.col("fold").isNull())
+    hold = usable_quotes(spark, folder, holdout_only=True)
     m = metrics_by(hold, ["run_id"]).drop("mean_residual")
     return runs.join(m, "run_id", "left").select(
         "run_id", "model", "split", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "MAE", "RMSE", "R2", "MAPE"
@@ -108,7 +109,7 @@ MODEL_LEADERBOARD_SQL = (
 def holdout_residuals(spark: SparkSession, folder: str) -> DataFrame:
     """Actual, prediction and residual of each hold-out quote of the leaderboard's best run."""
     best = leaderboard_of(spark, folder).where(F.col("rank") == 1).select("run_id")
-    hold = usable_quotes(spark, folder).where(F.col("fold").isNull())
+    hold = usable_quotes(spark, folder, holdout_only=True)
     return hold.join(F.broadcast(best), "run_id").select(
         "quote_id", "load_id", "date", F.col("y").alias("posted_rate"), "predicted_rate", (F.col("y") - F.col("p")).alias("residual")
     )
@@ -157,7 +158,7 @@ TRAINING_FIT_SQL = (
 def prediction_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Range, mean and population std of each run's hold-out predictions."""
     runs = read_table(spark, folder, "model_runs").select("run_id")
-    q = distinct_quotes(spark, folder).where(F.col("fold").isNull() & F.col("predicted_rate").isNotNull())
+    q = distinct_quotes(spark, folder, F.col("fold").isNull() & F.col("predicted_rate").isNotNull() & ~F.isnan("predicted_rate"))
     agg = q.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("predicted_rate").alias("min_pred"),
@@ -202,7 +203,7 @@ METRIC_PIVOT_SQL = (
 
 def error_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Hold-out error of each run per equipment type and per weight band."""
-    hold = usable_quotes(spark, folder).where(F.col("fold").isNull())
+    hold = usable_quotes(spark, folder, holdout_only=True)
     long = hold.select(
         "run_id",
         "y",
@@ -229,7 +230,7 @@ ERROR_BY_SEGMENT_SQL = (
 def holdout_error_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Hold-out error of each tuned run per month of the load date."""
     runs = read_table(spark, folder, "model_runs").where(F.col("split").isin(TUNED_SPLITS)).select("run_id")
-    hold = usable_quotes(spark, folder).where(F.col("fold").isNull()).join(F.broadcast(runs), "run_id")
+    hold = usable_quotes(spark, folder, holdout_only=True).join(F.broadcast(runs), "run_id")
     return metrics_by(hold.withColumn("month", F.month("date").cast("int")), ["run_id", "month"]).select(
         "run_id", "month", "n", "MAE", "RMSE", "MAPE"
     )

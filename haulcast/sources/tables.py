@@ -177,9 +177,16 @@ def distinct_scoring_loads(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_scoring_loads_of(read_table(spark, folder, "scoring_loads"))
 
 
-def distinct_quotes(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per ``quote_id`` (repeats are exact copies), NaN as NULL."""
-    return nan_to_null(latest_per_key(read_table(spark, folder, "rate_quotes"), "quote_id", "quoted_at"))
+def distinct_quotes(spark: SparkSession, folder: str, where: Column | None = None) -> DataFrame:
+    """One row per ``quote_id`` (repeats are exact copies), NaN as NULL.
+
+    ``where`` is applied before the de-duplication; since copies of a quote are
+    identical, that is exact and lets the predicate reach the Parquet scan.
+    """
+    quotes = read_table(spark, folder, "rate_quotes")
+    if where is not None:
+        quotes = quotes.where(where)
+    return nan_to_null(latest_per_key(quotes, "quote_id", "quoted_at"))
 
 
 def simple_type(dt: T.DataType) -> str:
