@@ -141,12 +141,11 @@ def with_blocks(candidates: DataFrame) -> DataFrame:
     return candidates.join(sizes, "component")
 
 
-def verified_groups(members: DataFrame) -> DataFrame:
-    """Return (node, component) of truly similar texts among candidates (component, n_blocks, text_key, text)."""
+def in_block_pairs(members: DataFrame) -> DataFrame:
+    """Deal candidates (component, n_blocks, text_key, text) to pairs of blocks (i, j), so that every two meet."""
     blocks = F.sequence(F.lit(0), F.col("n_blocks") - 1)
     pairs = members.withColumn("block", F.pmod("text_key", "n_blocks").cast("int")).withColumn("other", F.explode(blocks))
-    pairs = pairs.select("component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "text_key", "text")
-    return connected_components(pairs.groupBy("component", "i", "j").applyInArrow(_verified_links, "a long, b long"))
+    return pairs.select("component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "text_key", "text")
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -166,7 +165,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     texts = keyed.groupBy("text_key").agg(F.min("doc_id").alias("first_id"))
     chosen = candidates.join(texts, F.col("node") == F.col("text_key")).drop("text_key")
     is_chosen = (F.col("text_key") == F.col("node")) & F.col("doc_id").eqNullSafe(F.col("first_id"))
-    groups = verified_groups(docs.join(chosen, is_chosen).select("component", "n_blocks", "text_key", "text"))
+    members = in_block_pairs(docs.join(chosen, is_chosen).select("component", "n_blocks", "text_key", "text"))
+    groups = connected_components(members.groupBy("component", "i", "j").applyInArrow(_verified_links, "a long, b long"))
 
     classes = texts.join(groups, F.col("text_key") == F.col("node"), "left").withColumn("root", F.coalesce("component", "text_key"))
     named = classes.join(classes.groupBy("root").agg(F.min("first_id").alias("class_id")), "root").select("text_key", "class_id")
