@@ -108,7 +108,8 @@ def knn_fill_values(
     ).first()
     spark = df.sparkSession
     empty = spark.createDataFrame([], f"{key} string, target string, fill double")
-    if not st["n"] or any(st[f"lo_{a}"] is None for a in anchors):
+    anchors = [a for a in anchors if st[f"lo_{a}"] is not None]  # a column without values tells no distances
+    if not anchors:
         return empty
     cells = max(1, int((int(st["n"]) / per_cell) ** (1.0 / len(anchors))))
     lo = {a: float(st[f"lo_{a}"]) for a in anchors}

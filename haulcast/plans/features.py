@@ -14,6 +14,7 @@ from haulcast.operators.encode import encode, fit_vocabulary
 from haulcast.operators.quantiles import exact_quantiles, exact_quantiles_wide, unpivot
 from haulcast.operators.split import SPLITS, contiguous_folds as assign_folds, cutoff_date, split_side
 from haulcast.plans.sql_common import CURRENT_LOADS_CTE, NUMERIC, SCORING_LOADS_CTE
+from haulcast.sources.store import commit_version, table_root
 from haulcast.sources.tables import (
     NUMERIC_COLUMNS,
     current_loads,
@@ -345,8 +346,8 @@ def feature_table_of(cur: DataFrame) -> DataFrame:
 
 
 def build_feature_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Current loads as the 35-column engineered table."""
-    return feature_table_of(current_loads(spark, folder))
+    """Current loads as the 35-column engineered table, written as a new version of ``engineered_loads``."""
+    return spark.read.parquet(commit_version(feature_table_of(current_loads(spark, folder)), table_root(spark, "engineered_loads")))
 
 
 def feature_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -695,7 +696,9 @@ FEATURE_HISTOGRAMS_SQL = (
 def box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Box-plot numbers of each numeric column."""
     cur = current_loads(spark, folder, NUMERIC_COLUMNS)
-    return D.box_stats_long(unpivot(cur, NUMERIC_COLUMNS), ["column_name"]).drop("n")
+    stats = D.box_stats_long(unpivot(cur, NUMERIC_COLUMNS), ["column_name"]).drop("n")
+    columns = spark.createDataFrame([(c,) for c in NUMERIC_COLUMNS], "column_name string")
+    return columns.join(stats, "column_name", "left").fillna(0, ["n_outliers"])
 
 
 _BOX_VALUES = " UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS value FROM cur WHERE {c} IS NOT NULL" for c in NUMERIC)

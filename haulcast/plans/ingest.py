@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulcast.operators import contracts as C
-from haulcast.sources.store import commit_version, read_latest, table_root
+from haulcast.sources.store import commit_version, table_root
 from haulcast.sources.tables import (
     LOADS_SCHEMA,
     SCORING_SCHEMA,
@@ -19,6 +19,7 @@ from haulcast.sources.tables import (
     latest_per_key,
     nan_to_null,
     read_table,
+    table_path,
 )
 from haulcast.plans.sql_common import CURRENT_LOADS_CTE, SCORING_LOADS_CTE
 
@@ -51,8 +52,7 @@ def ingest_loads(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_table(spark, folder, "loads")
     good, bad = split_current(raw)
     commit_version(bad, table_root(spark, "loads_quarantine"))
-    commit_version(good, table_root(spark, "current_loads"))
-    return read_latest(spark, table_root(spark, "current_loads"), LOADS_SCHEMA)
+    return spark.read.schema(LOADS_SCHEMA).parquet(commit_version(good, table_root(spark, "current_loads")))
 
 
 INGEST_LOADS_SQL = (
@@ -81,8 +81,7 @@ def upsert_current_loads(spark: SparkSession, folder: str, batch_by: str = "mont
     for key in keys:
         batch = raw.where(unit == F.lit(key))
         merged = merge_batch(stored, batch)
-        commit_version(merged, root)
-        stored = read_latest(spark, root, LOADS_SCHEMA)
+        stored = spark.read.schema(LOADS_SCHEMA).parquet(commit_version(merged, root))
     if stored is None:
         return spark.createDataFrame([], LOADS_SCHEMA)
     return stored
@@ -121,8 +120,7 @@ def ingest_scoring_loads(spark: SparkSession, folder: str) -> DataFrame:
     if n_missing or n_extra:
         raise ValueError(f"scoring keys differ from the template: {n_missing} template keys missing, {n_extra} extra scoring keys")
     dedup = distinct_scoring_loads_of(raw)
-    commit_version(dedup, table_root(spark, "scoring_loads"))
-    return read_latest(spark, table_root(spark, "scoring_loads"), SCORING_SCHEMA)
+    return spark.read.schema(SCORING_SCHEMA).parquet(commit_version(dedup, table_root(spark, "scoring_loads")))
 
 
 INGEST_SCORING_LOADS_SQL = (
@@ -133,7 +131,7 @@ INGEST_SCORING_LOADS_SQL = (
 
 def validate_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Contract rules of the scoring template read as a prediction table, against the scoring keys."""
-    return C.validate_predictions(read_table(spark, folder, "score_template"), read_table(spark, folder, "scoring_loads"))
+    return C.validate_predictions(spark.read.parquet(table_path(folder, "score_template")), read_table(spark, folder, "scoring_loads"))
 
 
 VALIDATE_PREDICTIONS_SQL = (
@@ -153,4 +151,4 @@ VALIDATE_PREDICTIONS_SQL = (
 def validate_scenario(spark: SparkSession, folder: str) -> DataFrame:
     """Contract rules of the what-if calendar read as a scored table, against its own lanes."""
     scenario = read_table(spark, folder, "scenario_inputs")
-    return C.validate_scenario(scenario, scenario)
+    return C.validate_scenario(spark.read.parquet(table_path(folder, "scenario_inputs")), scenario)

@@ -154,6 +154,8 @@ def _candidates(family: str):
         return [({"alpha": a}, lambda m, a=a: L.ridge(m, a)) for a in RIDGE_ALPHAS]
     if family == "Lasso":
         return [({"alpha": a}, lambda m, a=a: L.elastic_net(m, a, 0.0, tol=1e-10)) for a in LASSO_ALPHAS]
+    if family != "ElasticNet":
+        raise ValueError(f"no grid for {family!r}; there are grids for Ridge, Lasso and ElasticNet")
     return [
         ({"alpha": a, "l1_ratio": r}, lambda m, a=a, r=r: L.elastic_net(m, *enet_penalties(a, r), tol=1e-10))
         for a in ENET_ALPHAS

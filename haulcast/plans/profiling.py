@@ -20,15 +20,15 @@ from haulcast.sources.tables import (
     TEXT_COLUMNS,
     current_loads,
     distinct_scoring_loads,
-    is_finite,
     read_table,
+    table_path,
     simple_type,
 )
 
 
 def schema_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Position and type of each stored column, with raw row count and distinct loads."""
-    raw = read_table(spark, folder, "loads")
+    raw = spark.read.parquet(table_path(folder, "loads"))
     counts = raw.agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("load_id").alias("n_loads"))
     fields = raw.schema.fields
     return counts.select(
@@ -454,7 +454,7 @@ def approx_numeric_profile(spark: SparkSession, folder: str, accuracy: int = 100
     cur = current_loads(spark, folder, NUMERIC_COLUMNS)
     aggs = []
     for i, c in enumerate(NUMERIC_COLUMNS):
-        v = F.when(is_finite(F.col(c)), F.col(c))
+        v = F.when(~F.isnan(c), F.col(c))
         aggs += [
             F.count(v).alias(f"n{i}"),
             F.min(v).alias(f"lo{i}"),
@@ -482,13 +482,16 @@ def approx_numeric_profile(spark: SparkSession, folder: str, accuracy: int = 100
     ).select("r.*")
 
 
-def approx_distinct_lanes(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Per pickup: exact loads and HyperLogLog++ counts of distinct deliveries and delivery-equipment pairs."""
+def approx_distinct_lanes(spark: SparkSession, folder: str, log_size: int = 14) -> DataFrame:
+    """Per pickup: exact loads and sketched counts of distinct deliveries and delivery-equipment pairs.
+
+    The sketches keep small sets whole, so only large counts are estimates (standard error 0.8%).
+    """
     cur = current_loads(spark, folder, ["pickup", "delivery", "equipment"])
     agg = cur.groupBy("pickup").agg(
         F.count(F.lit(1)).alias("n_loads"),
-        F.approx_count_distinct("delivery", rsd).alias("d"),
-        F.approx_count_distinct(F.struct("delivery", "equipment"), rsd).alias("l"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("delivery", log_size)).alias("d"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("delivery", "equipment"), log_size)).alias("l"),
     )
     return agg.select(
         "pickup",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from haulcast.functions.columns import round_even, weight_bucket
 from haulcast.operators.evaluate import metric_aggs, r2, regression_metrics as metrics_by
 from haulcast.plans.sql_common import CURRENT_LOADS_CTE, QUOTES_CTE
+from haulcast.sources.store import commit_version, table_root
 from haulcast.sources.tables import current_loads, distinct_quotes, read_table
 
 TUNED_SPLITS = ["80_20", "70_30"]
@@ -88,8 +89,8 @@ def leaderboard_of(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
-    """Every tuned run ranked by hold-out R2 in dollars, with its fold R2 on the log scale."""
-    return leaderboard_of(spark, folder).drop("run_id")
+    """Every tuned run ranked by hold-out R2 in dollars, with its fold R2 on the log scale; also written as ``leaderboard``."""
+    return spark.read.parquet(commit_version(leaderboard_of(spark, folder).drop("run_id"), table_root(spark, "leaderboard")))
 
 
 _BOARD_CTES = (
