@@ -32,8 +32,8 @@ from pyspark.sql import types as T
 
 #: The split pattern of the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_MOVES = 400_000
-MAX_PIECES = 600_000
+MAX_MOVES = 200_000
+MAX_PIECES = 400_000
 LONGEST_KEPT = 64
 TOKENS_PER_STEP = 1 << 16
 
