@@ -32,8 +32,8 @@ from pyspark.sql import types as T
 
 #: The split pattern of the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_MOVES = 200_000
-MAX_PIECES = 400_000
+MAX_STATES = 250_000
+MAX_PIECES = 300_000
 LONGEST_KEPT = 64
 TOKENS_PER_STEP = 1 << 16
 
@@ -46,6 +46,30 @@ _BYTES = [bytes((i,)) for i in range(256)]
 Place = tuple[bytes, int, bytes]
 
 
+class State(dict):
+    """Maps a byte to the next state and the tokens that it settles; a move is made when first needed."""
+
+    __slots__ = ("machine", "places")
+
+    def __init__(self, machine: MergeTransducer, places: tuple[Place, ...]):
+        super().__init__()
+        self.machine, self.places = machine, places
+
+    def __missing__(self, byte: int) -> tuple[State, bytes]:
+        self[byte] = move = self.machine.move(self.places, _BYTES[byte])
+        return move
+
+
+class Apart(dict):
+    """Whether two tokens stay as they are when their bytes are encoded together, by ``left << 32 | right``. Left -1: nothing stands there."""
+
+    __slots__ = ("no_merge_across",)
+
+    def __missing__(self, pair: int) -> bool:
+        self[pair] = apart = self.no_merge_across(pair >> 32, pair & 0xFFFFFFFF)
+        return apart
+
+
 class MergeTransducer(dict):
     """Maps a part of a text, of one or more whole pieces, to its ids, packed as little-endian 32-bit integers."""
 
@@ -57,19 +81,24 @@ class MergeTransducer(dict):
         self.nodes: dict[bytes, tuple[int, bool]] = dict.fromkeys((token[:n] for token in ranks for n in range(1, len(token))), (-1, True))
         self.nodes |= {token: (i, token in self.nodes) for token, i in ranks.items()}
         self.edges: dict[tuple[int, bool], list[tuple[bytes, float]]] = {}
+        self.states: dict[tuple[Place, ...], State] = {}
+        self.apart = Apart()
+        self.apart.no_merge_across = self._no_merge_across
         self._forget()
 
     def _forget(self) -> None:
+        for state in self.states.values():  # states refer to each other in circles
+            state.clear()
+        self.apart.clear()
         start: tuple[Place, ...] = ((b"", -1, b""),)
-        self.places = [start]
-        self.numbers = {start: 0}
-        self.moves: dict[int, tuple[int, bytes]] = {}
-        self.apart: dict[int, bool] = {}
+        self.start = State(self, start)
+        self.states = {start: self.start}
 
     def __missing__(self, part: str) -> bytes:
         if len(self) >= MAX_PIECES:
             self.clear()
-        pieces = _pieces_of(part)
+        # A word of ASCII letters is one piece.
+        pieces = [part] if part.isascii() and part.removeprefix(" ").isalpha() else _pieces_of(part)
         if len(pieces) == 1:
             data = part.encode()
             whole = self.ranks.get(data)
@@ -82,69 +111,60 @@ class MergeTransducer(dict):
 
     def transduce(self, data: bytes) -> bytes:
         """Packed ids of one piece, read byte by byte."""
-        if len(self.moves) > MAX_MOVES:
+        if len(self.states) > MAX_STATES:
             self._forget()
-        out, state, moves = [], 0, self.moves
+        out, state = [], self.start
         for byte in data[:-1]:
-            key = state << 8 | byte
-            if key not in moves:
-                moves[key] = self._move(state, _BYTES[byte])
-            state, emitted = moves[key]
+            state, emitted = state[byte]
             if emitted:
                 out.append(emitted)
-        for tail, before, pending in self.places[state]:  # the last byte closes one place; no further state is needed
+        for tail, before, pending in state.places:  # the last byte closes one place; no further state is needed
             token = self.ranks.get(tail + data[-1:], -1)
-            if token >= 0 and self._stay_apart(before, token):
+            if token >= 0 and self.apart[before << 32 | token]:
                 return b"".join(out) + pending + token.to_bytes(4, "little")
         raise ValueError("every single byte must be a token")
 
-    def _move(self, state: int, byte: bytes) -> tuple[int, bytes]:
+    def move(self, places: tuple[Place, ...], byte: bytes) -> tuple[State, bytes]:
         """The state after one more byte, and the tokens that it settles. The last place of a state is the one between tokens."""
-        places: list[Place] = []
-        closed: Place | None = None
-        nodes = self.nodes
-        for tail, before, pending in self.places[state]:
+        open_places: list[Place] = []
+        last, closed = -1, b""
+        nodes, apart = self.nodes, self.apart
+        for tail, before, pending in places:
             tail += byte
             if tail in nodes:
                 token, longer = nodes[tail]
                 if longer:
-                    places.append((tail, before, pending))
-                if token >= 0 and closed is None and self._stay_apart(before, token):
-                    closed = (b"", token, pending + token.to_bytes(4, "little"))
-        assert closed, "every single byte must be a token"
-        emitted = closed[2]
-        if places:
-            settled = min(len(pending) for _, _, pending in places)
-            while settled and any(pending[:settled] != emitted[:settled] for _, _, pending in places):
+                    open_places.append((tail, before, pending))
+                if last < 0 <= token and apart[before << 32 | token]:
+                    last, closed = token, pending + token.to_bytes(4, "little")
+        if last < 0:
+            raise ValueError("every single byte must be a token")
+        emitted = closed
+        if open_places:
+            settled = min([len(pending) for _, _, pending in open_places])
+            while settled and any(pending[:settled] != closed[:settled] for _, _, pending in open_places):
                 settled -= 4
-            emitted = emitted[:settled]
+            emitted = closed[:settled]
             if settled:
-                places = [(tail, before, pending[settled:]) for tail, before, pending in places]
-        places.append((b"", closed[1], closed[2][len(emitted) :]))
-        key = tuple(places)
-        number = self.numbers.setdefault(key, len(self.places))
-        if number == len(self.places):
-            self.places.append(key)
-        return number, emitted
-
-    def _stay_apart(self, left: int, right: int) -> bool:
-        """Whether encoding the two tokens' bytes together gives these two tokens. -1: nothing stands to the left."""
-        key = left << 32 | right
-        if key not in self.apart:
-            self.apart[key] = self._no_merge_across(left, right)
-        return self.apart[key]
+                open_places = [(tail, before, pending[settled:]) for tail, before, pending in open_places]
+        open_places.append((b"", last, closed[len(emitted) :]))
+        key = tuple(open_places)
+        state = self.states.get(key)
+        if state is None:
+            state = self.states[key] = State(self, key)
+        return state, emitted
 
     def _no_merge_across(self, left: int, right: int) -> bool:
-        after = self._edge(right, first=True)
+        after = self.edges.get((right, True)) or self._edge(right, first=True)
         if not after:
             return False
         if left < 0:
             return True
-        before = self._edge(left, first=False)
-        i = j = 0
+        before = self.edges.get((left, False)) or self._edge(left, first=False)
+        ranks, i, j = self.ranks, 0, 0
         while True:
             (a, a_until), (b, b_until) = before[i], after[j]
-            across = self.ranks.get(a + b, inf)
+            across = ranks.get(a + b, inf)
             if across < a_until and across <= b_until and across < inf:
                 return False
             if a_until == b_until == inf:
