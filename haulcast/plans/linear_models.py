@@ -128,7 +128,8 @@ def _fold_moments(prep: Prepared) -> dict:
     return L.gram_moments(folded, MODEL_FEATURES, "t", by="fold")
 
 
-def _summarise(scores):
+def summarise(scores):
+    """Mean RMSE, mean R2 and spread of R2 of fold scores (fold, RMSE, R2)."""
     rmse = [s[1] for s in scores]
     r2 = np.array([s[2] for s in scores], dtype=float)
     return float(np.mean(rmse)), float(np.nanmean(r2)), float(np.nanstd(r2))
@@ -142,7 +143,7 @@ def ridge_cv_grid(spark: SparkSession, folder: str) -> DataFrame:
         folds = _fold_moments(prepare(rows, split))
         scored = []
         for alpha in RIDGE_ALPHAS:
-            mean_rmse, r2m, r2s = _summarise(L.fold_scores(folds, lambda m, a=alpha: L.ridge(m, a)))
+            mean_rmse, r2m, r2s = summarise(L.fold_scores(folds, lambda m, a=alpha: L.ridge(m, a)))
             scored.append((split, float(alpha), mean_rmse, r2m, r2s))
         best = min(range(len(scored)), key=lambda i: (scored[i][2], i))
         out += [s + (i == best,) for i, s in enumerate(scored)]
@@ -180,7 +181,7 @@ def tune_linear_models(spark: SparkSession, folder: str) -> DataFrame:
             total = m if total is None else total + m
         for family in ("Ridge", "Lasso", "ElasticNet"):
             cands = _candidates(family)
-            summaries = [_summarise(L.fold_scores(folds, fit)) for _, fit in cands]
+            summaries = [summarise(L.fold_scores(folds, fit)) for _, fit in cands]
             best = min(range(len(cands)), key=lambda i: (summaries[i][0], i))
             params, fit = cands[best]
             b, w = fit(total)
@@ -206,28 +207,18 @@ def tune_linear_models(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def grid_search_model(spark: SparkSession, folder: str, family: str = "Ridge", split: str = "80_20") -> DataFrame:
-    """Every candidate of a linear family scored by mean five-fold RMSE on the log target; the best is refitted.
+def search_linear(prep: Prepared, family: str) -> tuple[list[dict], list[tuple], int, DataFrame]:
+    """Score every candidate of a linear family and refit the best.
 
-    One row per candidate; ``chosen`` marks the lowest mean RMSE (earlier
-    candidate on ties) and carries the refitted model's hold-out R2 in dollars.
+    Returns the candidates' parameters, their mean fold RMSE, mean and spread
+    of R2, the place of the best, and the hold-out with ``predicted_log``.
     """
-    prep = prepare(feature_rows(spark, folder), split)
+    candidates = _candidates(family)
     folds = _fold_moments(prep)
     total = None
     for m in folds.values():
         total = m if total is None else total + m
-    cands = _candidates(family)
-    summaries = [_summarise(L.fold_scores(folds, fit)) for _, fit in cands]
-    best = min(range(len(cands)), key=lambda i: (summaries[i][0], i))
-    b, w = cands[best][1](total)
-    scored = prep.holdout.select(F.col("posted_rate").alias("y"), from_log(L.predict_expr(MODEL_FEATURES, b, w), 0.0).alias("p"))
-    holdout_r2 = regression_metrics(scored.withColumn("_g", F.lit(1)), ["_g"]).first()["R2"]
-    rows = [
-        (family, split, json.dumps(p, sort_keys=True), s[0], s[1], s[2], i == best, holdout_r2 if i == best else None)
-        for i, ((p, _), s) in enumerate(zip(cands, summaries))
-    ]
-    return spark.createDataFrame(
-        rows,
-        "model string, split string, params string, mean_rmse double, cv_r2_mean double, cv_r2_std double, chosen boolean, holdout_R2 double",
-    )
+    summaries = [summarise(L.fold_scores(folds, fit)) for _, fit in candidates]
+    best = min(range(len(candidates)), key=lambda i: (summaries[i][0], i))
+    b, w = candidates[best][1](total)
+    return [p for p, _ in candidates], summaries, best, prep.holdout.withColumn("predicted_log", L.predict_expr(MODEL_FEATURES, b, w))
