@@ -115,6 +115,15 @@ def test_passages_inside_paragraphs_are_found(spark):
     assert all(texts[r["doc_id"]][r["start"] : r["end"]] in " ".join(passage) for r in found)
 
 
+@pytest.mark.parametrize("size", [20, 51, 100, 300])
+def test_copied_passages_are_covered_from_end_to_end(spark, size):
+    passages = [prose(1000 + i, size) for i in range(20)]
+    texts = [" ".join(prose(2000 + 2 * i + k, 70) + passage + prose(3000 + 2 * i + k, 90)) for k in range(2) for i, passage in enumerate(passages)]
+    found = repeated_passages(spark.createDataFrame(rows(texts), SCHEMA)).collect()
+    spans = sorted((r["doc_id"], texts[r["doc_id"]][r["start"] : r["end"]], r["first_doc_id"], r["removed"]) for r in found)
+    assert spans == [(i + 20 * k, " ".join(passage), i, k == 1) for k in range(2) for i, passage in enumerate(passages)]
+
+
 def test_lines_are_cut_by_windows_of_three(spark):
     texts = ["a\nb\n\nc\nd", "x\na \nb\nc\nd\ny", "a\nb", "a\nb\nz", *ODD_TEXTS]
     out = remove_repeated_lines(spark.createDataFrame(rows(texts), SCHEMA).withColumnRenamed("lang", "n_lines")).collect()
