@@ -124,6 +124,17 @@ def test_copied_passages_are_covered_from_end_to_end(spark, size):
     assert spans == [(i + 20 * k, " ".join(passage), i, k == 1) for k in range(2) for i, passage in enumerate(passages)]
 
 
+@pytest.mark.parametrize("size, edits", [(60, [30]), (100, [33, 66]), (300, [40, 90, 140, 200, 250])])
+def test_edited_passages_are_found_whole(spark, size, edits):
+    passages = [prose(4000 + i, size) for i in range(20)]
+    edited = [["new" if k in edits else word for k, word in enumerate(passage)] for passage in passages]
+    assert all(similarity(" ".join(a), " ".join(b)) >= 0.8 for a, b in zip(passages, edited, strict=True))
+    texts = [" ".join(prose(5000 + i, 70) + passage + prose(6000 + i, 90)) for i, passage in enumerate([*passages, *edited])]
+    found = repeated_passages(spark.createDataFrame(rows(texts), SCHEMA)).collect()
+    spans = sorted((r["doc_id"], texts[r["doc_id"]][r["start"] : r["end"]], r["first_doc_id"]) for r in found)
+    assert spans == [(i, " ".join(passage), i % 20) for i, passage in enumerate([*passages, *edited])]
+
+
 def test_lines_are_cut_by_windows_of_three(spark):
     texts = ["a\nb\n\nc\nd", "x\na \nb\nc\nd\ny", "a\nb", "a\nb\nz", *ODD_TEXTS]
     out = remove_repeated_lines(spark.createDataFrame(rows(texts), SCHEMA).withColumnRenamed("lang", "n_lines")).collect()
