@@ -2,17 +2,23 @@
 
 Pages of one host are filled from a template. The strings of a template occur
 equally often in the same pages, so they share one occurrence vector. Every
-element path and every text outside the article gets a hash of its vector;
-those with the same hash form a class. A class that many pages of the host
-hold belongs to the template, and its texts are dropped. What remains are the
-slots. Slots inside menus, adverts, notices, forms, comments and the like are
-told by their elements and names, and the article fills the others.
+element path and every text, inside the article too, gets a hash of its vector;
+those with the same hash form a class. A class that many pages of the host, or
+of one layout of the host, hold belongs to the template, and its texts are
+dropped. Pages are of one layout if they have the same containers with the same
+names. What remains are the slots. Slots inside menus, adverts, notices, forms,
+comments and the like are told by their elements and names, and the article
+fills the others. An element that holds most of the article is none of those,
+whatever its name.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
+from dataclasses import dataclass
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,7 +27,7 @@ from pyspark.sql import types as T
 
 from haulcast.operators.ordering import checkpointed
 
-#: A class must be in at least so many pages, and in this share of its host's pages.
+#: A class must be in at least so many pages, and in this share of the pages of its host or layout.
 MIN_PAGES = 4
 MIN_SHARE = 0.5
 MIN_CLASS_SIZE = 2
@@ -34,6 +40,7 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _ARTICLE = {"article", "main"}
+_CONTAINERS = {*_ARTICLE, *"body div section header footer nav aside form table ul ol dl".split()}
 _BESIDE = set("nav aside footer form menu dialog button".split())
 _BESIDE_NAMES = set(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer gdpr masthead menu modal nav"
@@ -42,27 +49,58 @@ _BESIDE_NAMES = set(
 )
 
 
-def _is_beside(tag: str, attributes: str, in_article: bool) -> bool:
+#: Answers to an article can be longer than the article.
+_ANSWERS = set("comment comments disqus replies respond".split())
+
+
+def _names(attributes: str) -> set[str]:
+    return {part for m in _NAMES.finditer(attributes) for part in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())}
+
+
+def _is_beside(tag: str, names: set[str], in_article: bool) -> bool:
     """Whether an element holds something other than the article."""
     if tag in _BESIDE or tag == "header" and not in_article:
         return True
-    names = (part for m in _NAMES.finditer(attributes) for part in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower()))
-    return tag not in ("html", "body", *_ARTICLE) and any(name in _BESIDE_NAMES for name in names)
+    return tag not in ("html", "body", *_ARTICLE) and not names.isdisjoint(_BESIDE_NAMES)
+
+
+@dataclass(eq=False)
+class _Beside:
+    """An element that seems to stand beside the article, with the text it holds."""
+
+    may_hold_page: bool
+    holds_article: bool = False
+    n_blocks: int = 0
+    n_chars: int = 0
+    n_article_chars: int = 0
+
+
+class Page(NamedTuple):
+    """Blocks in order, as (path, text, in article), without those beside the article; paths of all elements; and a name of the layout."""
+
+    blocks: list[tuple[str, str, bool]]
+    paths: list[str]
+    layout: str
 
 
-def page_blocks(html: str | None) -> tuple[list[tuple[str, str, bool]], list[str]]:
-    """Blocks of a page in order, as (path, text, in article), without those beside the article; and the paths of all elements."""
+def read_page(html: str | None) -> Page:
     page = _HIDDEN.sub(" ", html or "")
-    blocks: list[tuple[str, str, bool]] = []
+    blocks: list[tuple[str, str, bool, tuple[_Beside, ...]]] = []
     paths: list[str] = []
-    open_tags: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, path, in article, beside it
+    containers: set[str] = set()
+    open_tags: list[tuple[str, str, bool, tuple[_Beside, ...]]] = [("", "", False, ())]  # tag, path, in article, beside it
     words: list[str] = []
 
     def close_block() -> None:
         text = " ".join(unescape("".join(words)).split())
         words.clear()
-        if text and not open_tags[-1][3]:
-            blocks.append((open_tags[-1][1], text, open_tags[-1][2]))
+        if text:
+            _, path, in_article, beside = open_tags[-1]
+            blocks.append((path, text, in_article, beside))
+            for element in beside:
+                element.n_blocks += 1
+                element.n_chars += len(text)
+                element.n_article_chars += len(text) * in_article
 
     at = 0
     for m in _TAG.finditer(page):
@@ -82,48 +120,87 @@ def page_blocks(html: str | None) -> tuple[list[tuple[str, str, bool]], list[str
             _, path, in_article, beside = open_tags[-1]
             path = f"{path}/{tag}"
             paths.append(path)
-            open_tags.append((tag, path, in_article or tag in _ARTICLE, beside or _is_beside(tag, m[3], in_article)))
+            names = _names(m[3]) if m[3] else set()
+            if tag in _CONTAINERS and not in_article:
+                containers.add(" ".join([path, *sorted(name for name in names if name.isalpha())]))
+            if tag in _ARTICLE:
+                for element in beside:
+                    element.holds_article = True
+            if _is_beside(tag, names, in_article):
+                beside = (*beside, _Beside((tag == "form" or tag not in _BESIDE and tag != "header") and names.isdisjoint(_ANSWERS)))
+            open_tags.append((tag, path, in_article or tag in _ARTICLE, beside))
     words.append(page[at:])
     close_block()
-    return blocks, paths
 
+    n_chars = sum(len(text) for _, text, _, _ in blocks)
+    n_article_chars = sum(len(text) for _, text, in_article, _ in blocks if in_article)
+
+    def holds_page(element: _Beside) -> bool:
+        if n_article_chars:
+            return element.holds_article and 2 * element.n_article_chars > n_article_chars
+        return element.may_hold_page and element.n_blocks > 1 and 2 * element.n_chars > n_chars
+
+    return Page([block[:3] for block in blocks if not block[3]], paths, "\n".join(sorted(containers)))
+
+
+_BLOCK = T.StructType([T.StructField("path", T.StringType()), T.StructField("text", T.StringType())])
+_ARROW_BLOCKS = pa.struct([("layout", pa.string()), ("blocks", pa.list_(pa.struct([("path", pa.string()), ("text", pa.string())])))])
+_ARROW_TOKENS = pa.struct([("layout", pa.string()), ("page", pa.string()), ("tokens", pa.list_(pa.string()))])
 
-_BLOCKS = T.ArrayType(T.StructType([T.StructField("path", T.StringType()), T.StructField("text", T.StringType()), T.StructField("in_article", T.BooleanType())]))
-_ARROW_BLOCKS = pa.list_(pa.struct([("path", pa.string()), ("text", pa.string()), ("in_article", pa.bool_())]))
 
+def _short_hash(layout: str) -> str:
+    return hashlib.blake2b(layout.encode("utf-8", "replace"), digest_size=8).hexdigest()
 
-@F.arrow_udf(_BLOCKS)
+
+@F.arrow_udf(T.StructType([T.StructField("layout", T.StringType()), T.StructField("blocks", T.ArrayType(_BLOCK))]))
 def _blocks(html: pa.Array) -> pa.Array:
     """Blocks that may belong to the article: those inside it, or all if the page marks none."""
     out = []
     for page in html:
-        blocks, _ = page_blocks(page.as_py())
+        blocks, _, layout = read_page(page.as_py())
         article = [b for b in blocks if b[2]]
-        out.append([{"path": p, "text": t, "in_article": a} for p, t, a in article or blocks])
+        out.append({"layout": _short_hash(layout), "blocks": [{"path": path, "text": text} for path, text, _ in article or blocks]})
     return pa.array(out, _ARROW_BLOCKS)
 
 
-@F.arrow_udf(T.ArrayType(T.StringType()))
+@F.arrow_udf(T.StructType([T.StructField("layout", T.StringType()), T.StructField("page", T.StringType()), T.StructField("tokens", T.ArrayType(T.StringType()))]))
 def _template_tokens(html: pa.Array) -> pa.Array:
-    """What may belong to a template: element paths, and texts outside the article with their paths."""
+    """What may belong to a template: element paths, and texts with their paths. Pages of equal texts have one name."""
     out = []
     for page in html:
-        blocks, paths = page_blocks(page.as_py())
-        out.append([*paths, *(f"{path}\n{text}" for path, text, in_article in blocks if not in_article)])
-    return pa.array(out, pa.list_(pa.string()))
+        blocks, paths, layout = read_page(page.as_py())
+        texts = [f"{path}\n{text}" for path, text, _ in blocks]
+        out.append({"layout": _short_hash(layout), "page": _short_hash("\n".join(texts)), "tokens": [*paths, *texts]})
+    return pa.array(out, _ARROW_TOKENS)
+
+
+def _frequent_texts(vectors: DataFrame, sizes: DataFrame, group: list[str], name: str) -> DataFrame:
+    """Texts in classes that are in enough pages of their group, as one list a group."""
+    frequent = vectors.join(sizes, group).filter((F.col("pages") >= MIN_PAGES) & (F.col("pages") >= MIN_SHARE * F.col("group_pages")))
+    classes = frequent.groupBy(*group, "vector").agg(F.count("*").alias("size"), F.collect_list(F.when(F.col("is_text"), F.col("token"))).alias("texts"))
+    return classes.filter(F.col("size") >= MIN_CLASS_SIZE).groupBy(*group).agg(F.flatten(F.collect_list("texts")).alias(name))
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """Return (host, template): hashes of the texts in each host's template. ``pages`` holds host, page (a hash) and html."""
-    tokens = pages.select("host", "page", F.explode(_template_tokens("html")).alias("token"))
-    counts = tokens.groupBy("host", "page", F.xxhash64("token").alias("token"), F.contains("token", F.lit("\n")).alias("is_text")).count()
-    vectors = counts.groupBy("host", "token", "is_text").agg(
-        F.expr("bit_xor(xxhash64(page, count))").alias("vector"), F.count("*").alias("pages")
+    """Return (host, layout, template): hashes of the texts in the template of each layout. ``pages`` holds host and html.
+
+    Pages with the same texts count as one, so that copies of an article are no template.
+    """
+    read = pages.select("host", _template_tokens("html").alias("read")).select("host", "read.*")
+    tokens = read.select("host", "layout", "page", F.explode("tokens").alias("token"))
+    tokens = tokens.select("host", "layout", F.xxhash64("page").alias("page"), F.xxhash64("token").alias("token"), F.contains("token", F.lit("\n")).alias("is_text"))
+    counts = tokens.groupBy("host", "layout", "page", "token", "is_text").count()
+    by_layout = checkpointed(
+        counts.groupBy("host", "layout", "token", "is_text").agg(F.expr("bit_xor(xxhash64(page, count))").alias("vector"), F.count("*").alias("pages"))
     )
-    sizes = pages.groupBy("host").agg(F.count("*").alias("host_pages"))
-    frequent = vectors.join(sizes, "host").filter((F.col("pages") >= MIN_PAGES) & (F.col("pages") >= MIN_SHARE * F.col("host_pages")))
-    classes = frequent.groupBy("host", "vector").agg(F.count("*").alias("size"), F.collect_list(F.when(F.col("is_text"), F.col("token"))).alias("texts"))
-    return classes.filter(F.col("size") >= MIN_CLASS_SIZE).groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("template"))
+    by_host = by_layout.groupBy("host", "token", "is_text").agg(F.expr("bit_xor(vector)").alias("vector"), F.sum("pages").alias("pages"))
+    # Every page with an element has its first path, and no token is in more pages.
+    layouts = by_layout.groupBy("host", "layout").agg(F.max("pages").alias("group_pages"))
+    hosts = layouts.groupBy("host").agg(F.sum("group_pages").alias("group_pages"))
+    found = layouts.join(_frequent_texts(by_host, hosts, ["host"], "of_host"), "host", "left")
+    found = found.join(_frequent_texts(by_layout, layouts, ["host", "layout"], "of_layout"), ["host", "layout"], "left")
+    none = F.array().cast("array<bigint>")
+    return found.select("host", "layout", F.coalesce("of_host", none).alias("template"))
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
@@ -136,12 +213,13 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]+)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
     # Written out, so that the join can split a host that holds very many pages.
-    templates = checkpointed(host_templates(pages.select("host", F.xxhash64("page_id", "url", "html").alias("page"), "html")))
-    blocks = pages.select("page_id", "url", "host", _blocks("html").alias("blocks")).join(templates, "host", "left")
+    templates = checkpointed(host_templates(pages.select("host", "html")))
+    read = pages.select("page_id", "url", "host", _blocks("html").alias("read")).select("page_id", "url", "host", "read.*")
+    blocks = read.join(templates, ["host", "layout"], "left")
 
     def in_slot(block: Column) -> Column:
         token = F.xxhash64(F.concat(block["path"], F.lit("\n"), block["text"]))
-        return block["in_article"] | ~F.coalesce(F.array_contains("template", token), F.lit(False))
+        return ~F.coalesce(F.array_contains("template", token), F.lit(False))
 
     kept = F.filter("blocks", in_slot)
     return blocks.select("page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), " ").alias("text"))

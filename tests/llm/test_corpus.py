@@ -195,6 +195,17 @@ def test_article_without_template(spark):
     assert found == {i: f"Text {i} bold & more {i}" for i in range(6)} | {9: "T a b c", 10: "", 11: ""}
 
 
+def article_texts(spark, pages):
+    """Texts of made-up pages of one host, in order."""
+    frame = spark.createDataFrame([(i, f"http://h.example/{i}", html) for i, html in enumerate(pages)], "page_id long, url string, html string")
+    return [r["text"] for r in web_pages.extract_articles(frame).orderBy("page_id").collect()]
+
+
+def test_template_inside_articles_is_dropped_but_copies_stay(spark):
+    pages = [f"<body><article><p>Tell your friends</p><p>Story {min(i, 8)}</p><p>All rights kept</p></article></body>" for i in range(14)]
+    assert article_texts(spark, pages) == [f"Story {min(i, 8)}" for i in range(14)]
+
+
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS, [" ".join(prose(i, 80)) for i in range(5)] * 2])
 def test_pipeline_stages_take_odd_tables(spark, tmp_path, texts):
     docs = spark.createDataFrame(rows(texts), SCHEMA)
