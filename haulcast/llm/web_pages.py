@@ -140,7 +140,7 @@ def read_page(html: str | None) -> Page:
             return element.holds_article and 2 * element.n_article_chars > n_article_chars
         return element.may_hold_page and element.n_blocks > 1 and 2 * element.n_chars > n_chars
 
-    return Page([block[:3] for block in blocks if not block[3]], paths, "\n".join(sorted(containers)))
+    return Page([block[:3] for block in blocks if all(map(holds_page, block[3]))], paths, "\n".join(sorted(containers)))
 
 
 _BLOCK = T.StructType([T.StructField("path", T.StringType()), T.StructField("text", T.StringType())])

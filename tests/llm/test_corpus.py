@@ -206,6 +206,13 @@ def test_template_inside_articles_is_dropped_but_copies_stay(spark):
     assert article_texts(spark, pages) == [f"Story {min(i, 8)}" for i in range(14)]
 
 
+@pytest.mark.parametrize("start, end", [("<div class='layout with-sidebar'>", "</div>"), ("<form>", "</form>"), ("<div id=widget>", "</div>")])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_wrappers_keep_the_article(start, end, tag):
+    page = f"{start}<div class=share>Share</div><{tag}><p>First part of the text<p>Second part</{tag}><div class=sidebar><p>Old</div>{end}"
+    assert [text for _, text, _ in web_pages.read_page(page).blocks] == ["First part of the text", "Second part"]
+
+
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS, [" ".join(prose(i, 80)) for i in range(5)] * 2])
 def test_pipeline_stages_take_odd_tables(spark, tmp_path, texts):
     docs = spark.createDataFrame(rows(texts), SCHEMA)
