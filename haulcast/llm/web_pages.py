@@ -200,7 +200,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
     found = layouts.join(_frequent_texts(by_host, hosts, ["host"], "of_host"), "host", "left")
     found = found.join(_frequent_texts(by_layout, layouts, ["host", "layout"], "of_layout"), ["host", "layout"], "left")
     none = F.array().cast("array<bigint>")
-    return found.select("host", "layout", F.coalesce("of_host", none).alias("template"))
+    return found.select("host", "layout", F.array_union(F.coalesce("of_host", none), F.coalesce("of_layout", none)).alias("template"))
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:

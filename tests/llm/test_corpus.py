@@ -206,6 +206,14 @@ def test_template_inside_articles_is_dropped_but_copies_stay(spark):
     assert article_texts(spark, pages) == [f"Story {min(i, 8)}" for i in range(14)]
 
 
+def test_each_layout_has_its_template(spark):
+    def page(i):
+        kind = ("news", "shop", "forum")[i % 3]
+        return f"<body><div class={kind}><p>Welcome to {kind}<p>Text {i}<p>More {kind}</div></body>"
+
+    assert article_texts(spark, map(page, range(18))) == [f"Text {i}" for i in range(18)]
+
+
 @pytest.mark.parametrize("start, end", [("<div class='layout with-sidebar'>", "</div>"), ("<form>", "</form>"), ("<div id=widget>", "</div>")])
 @pytest.mark.parametrize("tag", ["article", "div"])
 def test_wrappers_keep_the_article(start, end, tag):
