@@ -33,11 +33,11 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document that names its class of near duplicates; of rows that share its doc_id, the first text."""
+    """Keep one document of each class of near duplicates: the one that names it; of several with that doc_id, the first text."""
     named = near_duplicate_classes(docs).filter(F.col("doc_id").eqNullSafe(F.col("class_id")))
-    firsts = named.groupBy("class_id").agg(F.min("text_key").alias("_key")).withColumnRenamed("class_id", "_id")
+    firsts = named.groupBy("root", F.col("class_id").alias("_id")).agg(F.min("text_key").alias("_key"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("_key"))
-    return docs.join(firsts, same).select(*COLUMNS).dropDuplicates(["doc_id"])
+    return docs.join(firsts, same).dropDuplicates(["doc_id", "_key"]).select(*COLUMNS)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -149,9 +149,10 @@ def in_block_pairs(members: DataFrame) -> DataFrame:
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
-    """Return (doc_id, text_key, class_id) for every row of (doc_id, text); near duplicates share a class.
+    """Return (doc_id, text_key, root, class_id) for every row of (doc_id, text); near duplicates share a class.
 
-    A class is named by its least doc_id. Equal texts always share one; null
+    A class is named by its least doc_id; ``root``, the key of one of its texts,
+    also tells classes apart whose doc_ids are missing or repeated. Equal texts always share one; null
     counts as empty. ``text_key`` is a 64-bit hash of the text. Two different
     texts are linked if their shingle multisets have a weighted Jaccard
     similarity of 0.8 or more, and classes follow links over any distance.
@@ -169,6 +170,6 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     groups = connected_components(members.groupBy("component", "i", "j").applyInArrow(_verified_links, "a long, b long"))
 
     classes = texts.join(groups, F.col("text_key") == F.col("node"), "left").withColumn("root", F.coalesce("component", "text_key"))
-    named = classes.join(classes.groupBy("root").agg(F.min("first_id").alias("class_id")), "root").select("text_key", "class_id")
+    named = classes.join(classes.groupBy("root").agg(F.min("first_id").alias("class_id")), "root").select("text_key", "root", "class_id")
     # Written out, so that the join can split a text that very many documents share.
-    return keyed.drop("bands").join(checkpointed(named), "text_key").select("doc_id", "text_key", "class_id")
+    return keyed.drop("bands").join(checkpointed(named), "text_key").select("doc_id", "text_key", "root", "class_id")

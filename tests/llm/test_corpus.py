@@ -221,6 +221,13 @@ def test_wrappers_keep_the_article(start, end, tag):
     assert [text for _, text, _ in web_pages.read_page(page).blocks] == ["First part of the text", "Second part"]
 
 
+def test_documents_with_missing_or_repeated_ids_are_kept(spark):
+    texts = [" ".join(prose(7000 + i, 60)) for i in range(4)]
+    docs = [(doc_id, text, "en", "s", len(text)) for doc_id, text in zip([None, None, 5, 5, None, 5], [*texts, texts[0], texts[2]], strict=True)]
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, spark.createDataFrame(docs, SCHEMA), "").collect()
+    assert sorted(r["text"] for r in kept) == sorted(texts)
+
+
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS, [" ".join(prose(i, 80)) for i in range(5)] * 2])
 def test_pipeline_stages_take_odd_tables(spark, tmp_path, texts):
     docs = spark.createDataFrame(rows(texts), SCHEMA)
