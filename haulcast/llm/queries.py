@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from haulcast.llm import byte_bpe
+from haulcast.llm.exact_duplicates import exact_duplicates
 from haulcast.llm.near_duplicates import near_duplicate_classes
 from haulcast.llm.personal_data import CONFIRMED_KINDS, personal_data
 from haulcast.llm.repeated_lines import remove_repeated_lines
@@ -19,6 +21,7 @@ from haulcast.llm.repeated_passages import repeated_passages
 from haulcast.llm.repetition import MAX_COVERED_PERCENT, MIN_WORDS, text_measures
 from haulcast.llm.source_mixing import mix_sources
 from haulcast.llm.web_pages import extract_articles
+from haulcast.sources.store import shared_folder
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -105,3 +108,10 @@ def article_texts(spark: SparkSession, folder: str) -> DataFrame:
 def passages_in_several_places(spark: SparkSession, folder: str) -> DataFrame:
     """Every passage that documents share, with the document that keeps it."""
     return repeated_passages(_documents(spark, folder).select("doc_id", "text"))
+
+
+def copies_of_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The document that stays for every document, of those with equal texts."""
+    state = f"{shared_folder(spark)}/seen_texts/{uuid.uuid4()}"
+    found = exact_duplicates(spark, f"{folder}/documents.parquet", state)
+    return found.withColumn("digest", F.lower(F.hex("digest"))).withColumnRenamed("digest", "text_sha256")
