@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from string import ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +15,14 @@ from pyspark.sql import types as T
 
 from haulcast.llm import byte_bpe
 from haulcast.llm.exact_duplicates import exact_duplicates
+from haulcast.llm.filter_audit import audit_filters, with_repeats
 from haulcast.llm.near_duplicates import near_duplicate_classes
 from haulcast.llm.personal_data import CONFIRMED_KINDS, personal_data
 from haulcast.llm.repeated_lines import remove_repeated_lines
 from haulcast.llm.repeated_passages import repeated_passages
 from haulcast.llm.repetition import MAX_COVERED_PERCENT, MIN_WORDS, text_measures
 from haulcast.llm.source_mixing import mix_sources
+from haulcast.llm.text_tries import text_key
 from haulcast.llm.web_pages import extract_articles
 from haulcast.sources.store import shared_folder
 
@@ -115,3 +118,31 @@ def copies_of_texts(spark: SparkSession, folder: str) -> DataFrame:
     state = f"{shared_folder(spark)}/seen_texts/{uuid.uuid4()}"
     found = exact_duplicates(spark, f"{folder}/documents.parquet", state)
     return found.withColumn("digest", F.lower(F.hex("digest"))).withColumnRenamed("digest", "text_sha256")
+
+
+def failed_filters(text: str | None) -> str:
+    """Letters of the filters that a text fails: A too short, B too few distinct words, C too many capitals, D symbols."""
+    data = (text or "").encode()
+    words = data.split()  # bytes are split at ASCII white space only
+    failures = {
+        "A": len(words) < 200,
+        "B": 100 * len(set(words)) < 50 * len(words),
+        "C": 100 * (len(data) - len(data.translate(None, ascii_uppercase.encode()))) > 3 * len(text or ""),
+        "D": len(data.translate(None, b"#$%&*|")) < len(data),
+    }
+    return "".join(name for name, fails in failures.items() if fails)
+
+
+@F.arrow_udf(T.StringType())
+def _failed_filters(texts: pa.Array) -> pa.Array:
+    return pa.array([failed_filters(x.as_py()) for x in texts], pa.string())
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove in every order, by language; the fifth, E, drops repeated texts."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet").groupBy("doc_id")
+    labels = labels.agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    docs = _documents(spark, folder)
+    rows = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("part"), _failed_filters("text").alias("failed"), text_key("text").alias("text_key"))
+    judged = with_repeats(rows, docs).withColumn("failed", F.concat("failed", F.when(F.col("repeats"), "E").otherwise("")))
+    return audit_filters(judged.join(labels, "doc_id", "left"), "ABCDE")
