@@ -23,6 +23,8 @@ from haulcast.operators.ordering import checkpointed
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Reserving disk ahead would take 4 MB for each partition of the state, however small.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
 }
@@ -73,13 +75,11 @@ def remember_texts(spark: SparkSession, source: str, state: str, digest: Callabl
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
-def _digests_of_different_texts(rows: DataFrame, shared: DataFrame) -> DataFrame:
+def _digests_of_different_texts(hits: DataFrame) -> DataFrame:
     """Compare each text that shares its digest with the text of the row that stays; return digests where they differ."""
     copies = F.ceil(F.col("group_size") / ROWS_PER_COPY).cast("int")
-    hits = rows.join(shared, "digest")
-    kept = hits.filter(F.col("place") == F.col("keeper.place"))
-    kept = kept.select("digest", F.col("text").alias("kept_text"), F.explode(F.sequence(F.lit(0), copies - 1)).alias("copy"))
-    dealt = hits.select("digest", "text", F.pmod(F.xxhash64("place"), copies).cast("int").alias("copy"))
+    kept = hits.filter("kept").select("digest", F.col("text").alias("kept_text"), F.explode(F.sequence(F.lit(0), copies - 1)).alias("copy"))
+    dealt = hits.filter("NOT kept").select("digest", "text", F.pmod(F.xxhash64("place"), copies).cast("int").alias("copy"))
     return dealt.join(kept, ["digest", "copy"]).filter("text != kept_text").select("digest").distinct()
 
 
@@ -94,19 +94,21 @@ def exact_duplicates(spark: SparkSession, source: str, state: str, digest: Calla
     seen must still be there, since their texts are read again.
     """
     shared = remember_texts(spark, source, state, digest).filter("group_size > 1")
-    rows = _located(spark.read.parquet(source), digest)
-    differing = checkpointed(_digests_of_different_texts(rows, shared))
-    groups = rows.drop("text").join(shared, "digest", "left")
+    rows = _located(spark.read.parquet(source), digest).join(shared, "digest", "left")
+    # Texts are needed no more where the digest is not shared.
+    rows = rows.withColumn("text", F.when(F.col("keeper").isNotNull(), F.col("text")))
+    rows = checkpointed(rows.withColumn("kept", F.coalesce(F.col("place") == F.col("keeper.place"), F.lit(True))))
+    hits = rows.filter(F.col("keeper").isNotNull())
+    differing = checkpointed(_digests_of_different_texts(hits))
     if not differing.isEmpty():
-        mixed = rows.join(differing, "digest")
+        mixed = hits.join(differing, "digest").drop("keeper", "group_size", "kept")
         texts = mixed.groupBy("digest", "text").agg(F.max(F.struct("doc_id", "place")).alias("keeper"), F.count("*").alias("group_size"))
-        regrouped = mixed.join(texts, ["digest", "text"]).select(groups.columns)
-        groups = groups.join(differing, "digest", "left_anti").unionByName(regrouped)
-    alone = F.col("keeper").isNull()
-    return groups.select(
+        regrouped = mixed.join(texts, ["digest", "text"]).withColumn("kept", F.col("place") == F.col("keeper.place"))
+        rows = rows.join(differing, "digest", "left_anti").unionByName(regrouped)
+    return rows.select(
         "doc_id",
-        F.when(alone, F.col("doc_id")).otherwise(F.col("keeper.doc_id")).alias("keep_id"),
+        F.when(F.col("keeper").isNull(), F.col("doc_id")).otherwise(F.col("keeper.doc_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        (alone | (F.col("place") == F.col("keeper.place"))).alias("kept"),
+        "kept",
         "digest",
     )
