@@ -10,6 +10,11 @@ def _clean(col: str) -> str:
     return f"CASE WHEN isnan({col}) THEN NULL ELSE {col} END AS {col}"
 
 
+def clean_columns(schema) -> str:
+    """All columns of a table, NaN as NULL."""
+    return ", ".join(_clean(f.name) if f.dataType.typeName() == "double" else f.name for f in schema.fields)
+
+
 _DOUBLES = [
     "pickup_lat",
     "pickup_lon",

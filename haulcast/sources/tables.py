@@ -134,7 +134,7 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str | list[str], order_col: str) -> DataFrame:
     """Keep, per ``key``, the row with the greatest ``order_col``.
 
     Runs as one hash aggregate with a map-side partial ``max_by`` so each key
