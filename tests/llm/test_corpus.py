@@ -59,8 +59,10 @@ def test_encoder_agrees_with_tiktoken():
     library = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=machine.ranks, special_tokens={})
     chance = random.Random(5)
     texts = ["".join(chance.choices("abceinorst  aeéß'\n\t.,世界0x😀\x1c ", k=chance.randint(1, 60))) for _ in range(3000)]
-    for text in [x or "" for x in ODD_TEXTS] + texts:
-        ids = np.frombuffer(byte_bpe.encode_text(text, machine), "<u4")
+    everything = ["".join(chr(c) for c in range(first, min(first + 97, 0x3000)) if not 0xD800 <= c < 0xE000) for first in range(0, 0x3000, 97)]
+    texts += [x or "" for x in ODD_TEXTS] + everything + ["".join(chance.choices("abc", k=10_000)), " a" * 9000 + "b" * 70]
+    for text, packed in zip(texts, byte_bpe.encode_texts(texts, machine), strict=True):
+        ids = np.frombuffer(packed, "<u4")
         assert ids.tolist() == library.encode_ordinary(text)
         assert "".join(byte_bpe.decode_stream(ids, machine.tokens)) == text
 
