@@ -10,7 +10,9 @@ All searches take time in proportion to the text, whatever it holds.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -87,8 +89,10 @@ def find_spans(text: str | None) -> list[Span]:
     for kind, found, near in (("local_phone", _LOCAL_PHONE, _PHONE_WORDS), ("social_security", _SOCIAL_SECURITY, _SOCIAL_SECURITY_WORDS)):
         more += [(kind, m.start(), m.end(), _score(text, m.start(), m.end(), near, 0.4)) for m in found(text)]
     taken = sorted((start, end) for _, start, end, _ in spans)
+    starts, ends = [start for start, _ in taken], list(accumulate((end for _, end in taken), max))
     for span in more:
-        if span[3] >= MIN_SCORE and not any(start < span[2] and span[1] < end for start, end in taken):
+        n_before = bisect_left(starts, span[2])
+        if span[3] >= MIN_SCORE and not (n_before and ends[n_before - 1] > span[1]):
             spans.append(span)
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 

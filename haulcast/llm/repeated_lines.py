@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from haulcast.llm.columns import set_aside
 from haulcast.operators.ordering import checkpointed
 
 _BLANKS = " \t\r\x0b\x0c"
@@ -66,7 +67,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     that share doc_id and text count as one document and are trimmed alike. A
     text whose lines all occur earlier becomes empty.
     """
-    docs = docs.drop("n_lines", "n_removed").withColumns(
+    docs, columns = set_aside(docs.drop("n_lines", "n_removed"), "doc_id", "text")
+    docs = docs.withColumns(
         {"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)), "_text_key": F.xxhash64("text")}
     )
     windows = line_windows(docs)
@@ -78,6 +80,4 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     later = windows.join(firsts, ["hash", "check"]).filter(place > F.col("_first"))
     ranges = later.groupBy(*_KEY).agg(F.collect_set(F.struct("first_line", "last_line")).alias("_ranges"))
     cut = docs.join(ranges, _KEY, "left").withColumn("_cut", _without_lines("text", "_ranges"))
-    return cut.withColumns({"text": F.col("_cut.text"), "n_lines": F.col("_cut.n_lines"), "n_removed": F.col("_cut.n_removed")}).drop(
-        *_KEY, "_ranges", "_cut"
-    )
+    return cut.select(*(columns | {"text": F.col("_cut.text")}).values(), "_cut.n_lines", "_cut.n_removed")

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulcast.llm.columns import set_aside
 from haulcast.operators.ordering import checkpointed
 
 WEIGHTS = (5, 2, 1)
@@ -109,7 +110,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFram
     always give the same mix, however they are stored.
     """
     text = F.coalesce("text", F.lit(""))
-    docs = docs.drop("size", "source_size", "target", "copies").withColumns(
+    docs, columns = set_aside(docs.drop("size", "source_size", "target", "copies"), "doc_id", "source", "text")
+    docs = docs.withColumns(
         {"size": F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long"), "_unit": F.xxhash64("doc_id", "source", "text")}
     )
     units = checkpointed(docs.groupBy("source", F.col("_unit").alias("unit")).agg(F.sum("size").alias("size")))
@@ -144,6 +146,5 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFram
         .alias("units")
         .join(plan, same_source)
         .withColumn("copies", F.col("whole") + F.coalesce("_extra", F.lit(0)))
-        .select("units.*", "source_size", "target", "copies")
-        .drop("_unit", "_extra")
+        .select(*(columns | {"source": F.col("units.source")}).values(), "units.size", "source_size", "target", "copies")
     )

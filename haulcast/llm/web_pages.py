@@ -33,7 +33,9 @@ MIN_SHARE = 0.5
 MIN_CLASS_SIZE = 2
 
 _HIDDEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|textarea|select|title|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/>])[^>]*/>"
+    r"|<(script|style|template|noscript|svg|textarea|select|title|iframe|object)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)",
+    re.S | re.I,
 )
 _TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>""")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -53,10 +55,29 @@ _BESIDE_NAMES = set(
 _ANSWERS = set("comment comments disqus replies respond".split())
 
 
+#: Words that say how something is laid out, not what it is about: "related-posts" stands beside an article, "related-work" is a part of one.
+_LAYOUT = set(
+    "area articles bar block body box btn button buttons container content count form global group header heading icon icons inner item items left"
+    " link links list main outer page panel post posts primary reader row secondary section site slot text title top bottom right user with wrap wrapper"
+    .split()
+)
+
+
 def _names(attributes: str) -> set[str]:
     return {part for m in _NAMES.finditer(attributes) for part in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())}
 
 
+def _telling_names(attributes: str) -> set[str]:
+    """Words of those classes, ids and roles that speak of layout alone."""
+    found = set()
+    for m in _NAMES.finditer(attributes):
+        for name in (m[1] or m[2] or m[3] or "").lower().split():
+            parts = {part for part in re.split(r"[_-]+", name) if part and not part.isdigit()}
+            if parts <= _BESIDE_NAMES | _LAYOUT:
+                found |= parts
+    return found
+
+
 def _is_beside(tag: str, names: set[str], in_article: bool) -> bool:
     """Whether an element holds something other than the article."""
     if tag in _BESIDE or tag == "header" and not in_article:
@@ -126,6 +147,8 @@ def read_page(html: str | None) -> Page:
             if tag in _ARTICLE:
                 for element in beside:
                     element.holds_article = True
+            if in_article and names:
+                names = _telling_names(m[3])
             if _is_beside(tag, names, in_article):
                 beside = (*beside, _Beside((tag == "form" or tag not in _BESIDE and tag != "header") and names.isdisjoint(_ANSWERS)))
             open_tags.append((tag, path, in_article or tag in _ARTICLE, beside))
@@ -221,5 +244,10 @@ def extract_articles(pages: DataFrame) -> DataFrame:
         token = F.xxhash64(F.concat(block["path"], F.lit("\n"), block["text"]))
         return ~F.coalesce(F.array_contains("template", token), F.lit(False))
 
-    kept = F.filter("blocks", in_slot)
+    def heads_slot(block: Column, i: Column) -> Column:
+        """Articles of one host can share headings, such as Introduction; those inside an article stay if its own text follows."""
+        heading = block["path"].rlike("/(article|main)/(.*/)?h[1-6]$")
+        return heading & F.coalesce(in_slot(F.get("blocks", i + 1)), F.lit(False)) & (i + 1 < F.size("blocks"))
+
+    kept = F.filter("blocks", lambda block, i: in_slot(block) | heads_slot(block, i))
     return blocks.select("page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), " ").alias("text"))

@@ -238,3 +238,35 @@ def test_pipeline_stages_take_odd_tables(spark, tmp_path, texts):
         docs = spark.read.parquet(os.path.join(tmp_path, str(number)))
     assert docs.columns == ["doc_id", "source", "ids", "n_tokens"]
     assert bool(docs.count()) == bool(texts and texts is not ODD_TEXTS)
+
+
+@pytest.mark.parametrize(
+    "part",
+    [
+        "<svg width='1'/>", "<title-card>Card</title-card>", "<h2 id='related-work'>Others</h2>", "<section id='search-algorithm'>Find</section>",
+        "<p class='social-history'>Long ago</p>", "<div class='ad-hoc'>Quick</div>",
+    ],
+)
+def test_names_with_other_meanings_stay_in_the_article(part):
+    html = f"<article><p>Begin{part}<p>End<div class='related-posts'>More</div><div class='cookie notice'>Ok?</div></article>"
+    assert " ".join(text for _, text, _ in web_pages.read_page(html).blocks) == " ".join(f"Begin {re.sub('<[^>]*>', '', part)} End".split())
+
+
+def test_headings_that_articles_share_stay(spark):
+    pages = [f"<article><h2>Introduction</h2><p>Text {i}</p><h2>Tell your friends</h2><p>Share now</p></article>" for i in range(10)]
+    assert article_texts(spark, pages) == [f"Introduction Text {i}" for i in range(10)]
+
+
+def test_columns_with_clashing_names_come_through(spark):
+    names = ["_id", "_text_key", "whole", "chance", "others", "_unit", "block", "n_blocks"]
+    docs = spark.createDataFrame([(1, "a\nb\nc", "s", *range(8)), (2, "a\nb\nc\nd", None, *range(8))], ["doc_id", "text", "source", *names])
+    for found in (remove_repeated_lines(docs), source_mixing.mix_sources(docs)):
+        assert found.columns[: len(docs.columns)] == docs.columns
+        assert [tuple(r[n] for n in names) for r in found.collect()] == [tuple(range(8))] * 2
+
+
+def test_weaker_personal_data_gives_way_to_confirmed(spark):
+    # Made up: each local number stands inside a confirmed one.
+    text = "call +1 555-010-1234, or 555-010-1234. " * 3000
+    found = Counter(kind for kind, *_ in find_spans(text))
+    assert found == {"phone": 3000, "local_phone": 3000}
