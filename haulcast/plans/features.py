@@ -11,15 +11,17 @@ from haulcast.functions.columns import date_parts, haversine_miles, lane_geo_col
 from haulcast.operators import distributions as D
 from haulcast.operators import impute as I
 from haulcast.operators.encode import encode, fit_vocabulary
+from haulcast.operators.ordering import checkpointed
 from haulcast.operators.quantiles import exact_quantiles, exact_quantiles_wide, unpivot
 from haulcast.operators.split import SPLITS, contiguous_folds as assign_folds, cutoff_date, split_side
 from haulcast.plans.sql_common import CURRENT_LOADS_CTE, NUMERIC, SCORING_LOADS_CTE
-from haulcast.sources.store import commit_version, table_root
+from haulcast.sources.store import commit_version, input_key, read_latest, table_root
 from haulcast.sources.tables import (
     NUMERIC_COLUMNS,
     current_loads,
     distinct_scoring_loads,
     read_table,
+    table_path,
 )
 
 GAP_COLUMNS = ["weight", "market_index"]
@@ -347,12 +349,22 @@ def feature_table_of(cur: DataFrame) -> DataFrame:
 
 def build_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """Current loads as the 35-column engineered table, written as a new version of ``engineered_loads``."""
-    return spark.read.parquet(commit_version(feature_table_of(current_loads(spark, folder)), table_root(spark, "engineered_loads")))
+    return spark.read.parquet(commit_version(feature_table_of(checkpointed(current_loads(spark, folder))), _feature_root(spark, folder)))
+
+
+def _feature_root(spark: SparkSession, folder: str) -> str:
+    return table_root(spark, f"engineered_loads/{input_key(spark, [table_path(folder, 'loads')])}")
+
+
+def saved_feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The engineered table as written for the present loads; built first if they have changed since, or it never was."""
+    saved = read_latest(spark, _feature_root(spark, folder))
+    return build_feature_table(spark, folder) if saved is None else saved
 
 
 def feature_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per engineered column: type, then mean and sample std if numeric, else distinct count."""
-    ft = build_feature_table(spark, folder)
+    ft = saved_feature_table(spark, folder)
     fields = [f for f in ft.schema.fields if f.name not in ("load_id", "date")]
     aggs = []
     for i, f in enumerate(fields):
@@ -572,7 +584,7 @@ def apply_standardizer(df: DataFrame, state: dict[str, tuple[float, float]]) ->
 
 def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
     """Centre and scale of each model feature, learned on the 80/20 training side."""
-    ft = build_feature_table(spark, folder)
+    ft = saved_feature_table(spark, folder)
     _, train, _ = training_side(ft, "80_20")
     train, _, _ = fill_feature_medians(train, [], MODEL_FEATURES)
     return fit_standardizer(train, MODEL_FEATURES)
@@ -715,7 +727,7 @@ BOX_STATS_SQL = (
 
 def rate_box_by_group(spark: SparkSession, folder: str) -> DataFrame:
     """Box-plot numbers of the posted rate per equipment type and per weight bucket of the engineered table."""
-    ft = build_feature_table(spark, folder)
+    ft = saved_feature_table(spark, folder)
     long = ft.select(
         F.explode(
             F.array(

@@ -28,7 +28,7 @@ from haulcast.plans.features import (
     MODEL_FEATURES,
     apply_standardizer,
     engineer,
-    feature_table_of,
+    saved_feature_table,
     fill_feature_medians,
     fit_standardizer,
     label_vocabulary_of,
@@ -65,8 +65,8 @@ def prepare(rows: DataFrame, split: str = "80_20") -> Prepared:
 
 
 def feature_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The engineered table, materialised once so every pass of a fit reads it."""
-    return checkpointed(feature_table_of(current_loads(spark, folder)))
+    """The engineered table, written once for all jobs that read the same loads."""
+    return saved_feature_table(spark, folder)
 
 
 def _coefficients(spark: SparkSession, b: float, w: np.ndarray) -> DataFrame:

@@ -8,6 +8,7 @@ and re-running a job simply commits a newer version that replaces it.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import time
 import uuid
@@ -60,6 +61,19 @@ def latest_version(spark: SparkSession, root: str) -> tuple[str, str] | None:
     return (row["path"], row["format"]) if row else None
 
 
+def input_key(spark: SparkSession, paths: list[str], *more: str) -> str:
+    """A name for the present state of some tables: it changes with the names, sizes and times of their files."""
+    fs = spark.sparkContext._jvm.org.apache.hadoop.fs
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for path in map(fs.Path, paths):
+        files = path.getFileSystem(conf).listFiles(path, True)  # one listing a table, not one request a file
+        while files.hasNext():
+            file = files.next()
+            found.append(f"{file.getPath()}:{file.getLen()}:{file.getModificationTime()}")
+    return hashlib.sha1("|".join([*sorted(found), *more]).encode()).hexdigest()[:16]
+
+
 def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
     got = latest_version(spark, root)
     if got is None:

@@ -111,16 +111,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a headed CSV export of a freight table.
 
-    Columns are bound by header name (``enforceSchema=False``), so a file whose
-    columns come in another order still lands in the right fields; an empty
-    field is missing.
+    Columns are found by their names in the header, whatever their order; an
+    empty field is missing. A file that lacks a column, or has one that the
+    table does not, is refused.
     """
-    return (
-        spark.read.option("header", True)
-        .option("enforceSchema", False)
-        .schema(SCHEMAS[name])
-        .csv(path)
-    )
+    fields = {field.name: field for field in SCHEMAS[name].fields}
+    header = spark.read.option("header", True).csv(path).columns
+    if sorted(header) != sorted(fields):
+        raise ValueError(f"{path} has the columns {header}, but {name} has {list(fields)}")
+    rows = spark.read.option("header", True).option("enforceSchema", False).schema(T.StructType([fields[c] for c in header])).csv(path)
+    return rows.select(*fields)
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:
