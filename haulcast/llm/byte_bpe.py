@@ -36,12 +36,13 @@ from pyspark.sql import types as T
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_STATES = 50_000
 MAX_PAIRS = 400_000
-MAX_PIECES = 200_000
+MAX_PIECES = 100_000
 PAIR_SLOT_BITS = 20
 #: Bytes of a long piece after which settled tokens are emitted.
 LOOK_AHEAD = 4096
 #: Pieces up to this many bytes are read side by side, one byte of each at a time; longer ones alone.
 SHORT_PIECE = 64
+PIECES_AT_ONCE = 1 << 13
 BLOCK_CHARS = 1 << 20
 TOKENS_PER_STEP = 1 << 16
 
@@ -129,7 +130,10 @@ class MergeTransducer(dict):
                 self[pieces[i]] = whole.to_bytes(4, "little")
             else:
                 (short if len(data[i]) <= SHORT_PIECE else long).append(i)
-        self.update(zip([pieces[i] for i in short], self.transduce_all([data[i] for i in short]), strict=True))
+        short.sort(key=lambda i: len(data[i]))
+        for first in range(0, len(short), PIECES_AT_ONCE):
+            some = short[first : first + PIECES_AT_ONCE]
+            self.update(zip([pieces[i] for i in some], self.transduce_all([data[i] for i in some]), strict=True))
         for i in long:
             self[pieces[i]] = self.transduce(data[i])
 
@@ -370,7 +374,7 @@ def encoder(spark: SparkSession, rank_path: str) -> Callable[[Column | str], Col
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
         machine = transducer(ranks.value)
-        return _lists(list(encode_texts(texts.to_pylist(), machine)))
+        return _lists(list(encode_texts((text.as_py() for text in texts), machine)))
 
     return encode
 
