@@ -270,3 +270,11 @@ def test_weaker_personal_data_gives_way_to_confirmed(spark):
     text = "call +1 555-010-1234, or 555-010-1234. " * 3000
     found = Counter(kind for kind, *_ in find_spans(text))
     assert found == {"phone": 3000, "local_phone": 3000}
+
+
+def test_encoded_column_round_trip(spark):
+    texts = [*ODD_TEXTS, *(" ".join(prose(i, 50)) for i in range(20))]
+    docs = spark.createDataFrame(rows(texts), SCHEMA).repartition(3)
+    encode, decode = (make(spark, queries.rank_path()) for make in (byte_bpe.encoder, byte_bpe.decoder))
+    found = {r[0]: r[1] for r in docs.select("doc_id", decode(encode("text"))).collect()}
+    assert found == {i: text or "" for i, text in enumerate(texts)}
