@@ -36,7 +36,7 @@ from pyspark.sql import types as T
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_STATES = 50_000
 MAX_PAIRS = 400_000
-MAX_PIECES = 200_000
+MAX_PIECES = 100_000
 PAIR_SLOT_BITS = 20
 #: Bytes of a long piece after which settled tokens are emitted.
 LOOK_AHEAD = 4096
@@ -120,12 +120,6 @@ class MergeTransducer(dict):
         self.ends = np.zeros((1 << 10, 1, 2), np.int32)
         self.recent = np.full(1 << PAIR_SLOT_BITS, -1, np.int64)
 
-    def keep_only(self, pieces: set[str]) -> None:
-        """Forget the ids of all other pieces; common pieces are in every block, so they stay."""
-        kept = {piece: self[piece] for piece in pieces}
-        self.clear()
-        self.update(kept)
-
     def learn(self, pieces: Iterable[str]) -> None:
         """Encode pieces that are not yet known."""
         pieces = list(pieces)
@@ -349,10 +343,9 @@ def encode_texts(texts: Iterable[str | None], machine: MergeTransducer) -> Itera
 
 
 def _encode_block(block: list[list[str]], machine: MergeTransducer) -> list[bytes]:
-    held = set().union(*block)
-    new = held.difference(machine)
     if len(machine) > MAX_PIECES:
-        machine.keep_only(held - new)
+        machine.clear()
+    new = set().union(*block).difference(machine)
     machine.learn(new)
     packed = [b"".join(map(machine.__getitem__, pieces)) for pieces in block]
     for piece in new:
@@ -371,8 +364,7 @@ def decode_stream(ids: np.ndarray, tokens: dict[int, bytes]) -> Iterator[str]:
 
 def _lists(packed: list[bytes]) -> pa.Array:
     ends = np.cumsum([0, *(len(x) // 4 for x in packed)], dtype=np.int32)
-    ids = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(packed))])
-    return pa.ListArray.from_arrays(pa.array(ends), ids)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
 
 def encoder(spark: SparkSession, rank_path: str) -> Callable[[Column | str], Column]:
