@@ -12,6 +12,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulcast.operators.joins import join_small
+from haulcast.operators.ordering import checkpointed
+
 
 def fit_vocabulary(frames: list[DataFrame], cols: list[str]) -> DataFrame:
     """``(column_name, value, code)`` over the distinct non-null values of ``cols`` in all ``frames``."""
@@ -32,10 +35,10 @@ def fit_vocabulary(frames: list[DataFrame], cols: list[str]) -> DataFrame:
 
 def encode(df: DataFrame, vocab: DataFrame, cols: list[str], suffix: str = "_enc") -> DataFrame:
     """Add ``<col><suffix>`` codes for each column; an unknown value raises an error naming it."""
-    out = df
+    out, vocab = df, checkpointed(vocab)
     for c in cols:
         v = vocab.where(F.col("column_name") == c).select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_code_{c}"))
-        out = out.join(v, out[c].cast("string") == v[f"_v_{c}"], "left")
+        out = join_small(out, v, out[c].cast("string") == v[f"_v_{c}"], "left")
         code = F.when(
             F.col(c).isNotNull() & F.col(f"_code_{c}").isNull(),
             F.raise_error(F.concat(F.lit(f"unknown {c} label: '"), F.col(c).cast("string"), F.lit("'"))),

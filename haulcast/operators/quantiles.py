@@ -8,7 +8,8 @@ counts the values below the bracket, and sorts only the distinct values that
 fall inside it.  The bracket holds about ``8 n / accuracy`` values, and the
 accuracy grows with the square root of the largest group, so the per-task
 sort stays around ``sqrt(8 n)`` values at any scale while the answer is the
-exact linear interpolation between order statistics (NumPy's default).
+exact linear interpolation between order statistics (NumPy's default).  Data
+rows are compared with the brackets where they lie; only counted values move.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulcast.operators.joins import join_small
+from haulcast.operators.ordering import checkpointed
+
 MIN_ACCURACY = 10000
 
 
@@ -79,11 +83,12 @@ def exact_quantiles(
             )
         ).alias("_b"),
     ).select(*group_keys, "n", "_b.*")
+    brackets = checkpointed(brackets)
 
     # One aggregate tags every value as below its bracket (NULL) or inside it;
     # values above the bracket are dropped before the shuffle.
     tagged = (
-        data.join(brackets.select(*group_keys, "_qi", "_lo", "_hi"), group_keys)
+        join_small(data, brackets.select(*group_keys, "_qi", "_lo", "_hi"), group_keys)
         .where(F.col("_v") <= F.col("_hi"))
         .select(
             *group_keys,
@@ -114,7 +119,9 @@ def exact_quantiles(
         F.max(F.when(hit("_r1"), F.col("_x"))).alias("_v1"),
     )
     t = F.col("_pos") - F.col("_r0")
-    picked = picked.withColumn("_q", _lerp(F.col("_v0"), F.col("_v1"), t))
+    missed = F.raise_error(F.lit(f"a quantile of {value} lies outside its bracket; pass a higher accuracy"))
+    found = F.col("_v0").isNotNull() & F.col("_v1").isNotNull()
+    picked = picked.withColumn("_q", F.when(found, _lerp(F.col("_v0"), F.col("_v1"), t)).otherwise(missed))
     out = picked.groupBy(*group_keys).agg(
         F.first("n").alias("n"),
         *[F.max(F.when(F.col("_qi") == i, F.col("_q"))).alias(nm) for i, nm in enumerate(names)],
