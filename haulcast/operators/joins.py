@@ -9,15 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulcast.operators.ordering import checkpointed
+
 #: Rows of a few short fields; so many take some tens of megabytes on each executor.
 MAX_BROADCAST_ROWS = 100_000
 
 
-def join_small(data: DataFrame, table: DataFrame, on: str | list[str] | Column, how: str = "inner", max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def join_small(
+    data: DataFrame, table: DataFrame, on: str | list[str] | Column, how: str = "inner", n_rows: int | None = None, max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
     """Join ``data`` with ``table``, which is sent to every executor if it has at most ``max_rows`` rows.
 
-    Pass a written-out ``table``: it is counted first, and in a join of two
-    shuffles, which a larger one takes, Spark can then split hot keys.
+    The table is counted, unless ``n_rows`` tells its size.  A larger one is
+    written out and joined by a shuffle, where Spark can then split hot keys.
     """
-    few = table.limit(max_rows + 1).count() <= max_rows
-    return data.join(F.broadcast(table) if few else table, on, how)
+    if n_rows is None:
+        n_rows = table.count()
+    return data.join(F.broadcast(table) if n_rows <= max_rows else checkpointed(table), on, how)

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulcast.operators.joins import join_small
-from haulcast.operators.ordering import checkpointed
 
 MIN_ACCURACY = 10000
 
@@ -50,9 +49,9 @@ def exact_quantiles(
     data = base.select(*group_keys, F.col(value).cast("double").alias("_v")).where(
         F.col("_v").isNotNull() & ~F.isnan(F.col("_v"))
     )
+    groups = data.groupBy(*group_keys).count().agg(F.count(F.lit(1)).alias("n"), F.max("count").alias("largest")).first()
     if accuracy is None:
-        largest = data.groupBy(*group_keys).count().agg(F.max("count")).first()[0] or 0
-        accuracy = max(MIN_ACCURACY, int(math.sqrt(8.0 * largest)) + 1)
+        accuracy = max(MIN_ACCURACY, int(math.sqrt(8.0 * (groups["largest"] or 0))) + 1)
     acc = int(accuracy)
     delta = 4.0 / acc
     lo_p = [max(0.0, p - delta) for p in probs]
@@ -83,29 +82,26 @@ def exact_quantiles(
             )
         ).alias("_b"),
     ).select(*group_keys, "n", "_b.*")
-    brackets = checkpointed(brackets)
 
     # One aggregate tags every value as below its bracket (NULL) or inside it;
     # values above the bracket are dropped before the shuffle.
     tagged = (
-        join_small(data, brackets.select(*group_keys, "_qi", "_lo", "_hi"), group_keys)
+        join_small(data, brackets, group_keys, n_rows=groups["n"] * len(probs))
         .where(F.col("_v") <= F.col("_hi"))
         .select(
             *group_keys,
+            "n",
             "_qi",
+            "_p",
             F.when(F.col("_v") < F.col("_lo"), F.lit(None).cast("double")).otherwise(F.col("_v")).alias("_x"),
         )
-        .groupBy(*group_keys, "_qi", "_x")
+        .groupBy(*group_keys, "n", "_qi", "_p", "_x")
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    below = tagged.where(F.col("_x").isNull()).select(*group_keys, "_qi", F.col("_c").alias("_below"))
-    inside = tagged.where(F.col("_x").isNotNull())
-    w = Window.partitionBy(*group_keys, "_qi").orderBy("_x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # NULL comes first, so the running count starts with the values below the bracket.
+    w = Window.partitionBy(*group_keys, "_qi").orderBy(F.asc_nulls_first("_x")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = (
-        inside.withColumn("_cum", F.sum("_c").over(w))
-        .join(below, group_keys + ["_qi"], "left")
-        .join(brackets.select(*group_keys, "_qi", "_p", "n"), group_keys + ["_qi"])
-        .withColumn("_start", F.coalesce(F.col("_below"), F.lit(0)) + F.col("_cum") - F.col("_c"))
+        tagged.withColumn("_start", F.sum("_c").over(w) - F.col("_c"))
         .withColumn("_pos", F.col("_p") * (F.col("n") - 1).cast("double"))
         .withColumn("_r0", F.floor(F.col("_pos")))
         .withColumn("_r1", F.least(F.col("_r0") + 1, F.col("n") - 1))
