@@ -8,6 +8,10 @@ compared with the first document that holds the seed: the words around both are
 laid side by side, and shingles they have in common tell word by word how far
 the passage goes. Words that differ are bridged while the whole passage keeps
 its similarity.
+
+The first document can hold a seed without the passage around it, which only
+later documents share. So every 20 words around a seed that the first document
+lacks are also looked up by their own hash, and found wherever they stand again.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from haulcast.llm import words
 from haulcast.llm.near_duplicates import MIN_SIMILARITY
@@ -29,6 +34,8 @@ RUN_SEEDS = MIN_WORDS - SEED_WORDS + 1
 #: Words compared on both sides of a seed. Copies have the next seed within 20 words, edited passages within 50.
 AROUND_WORDS = 50
 PAIRS_AT_ONCE = 256
+#: The upper bits of their hashes tell the few seeds of a pair of texts apart.
+HALF_BITS = 33
 
 _DOC = ["_id", "_text_key"]
 _SEED = T.StructType([T.StructField(name, T.IntegerType()) for name in ("start", "low", "high")] + [T.StructField("seed", T.LongType())])
@@ -79,17 +86,23 @@ def _seeds(texts: pa.Array) -> pa.Array:
     return text_seeds(texts)
 
 
+def _of_row(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Hashes that also depend on their row."""
+    return words.mix(hashes ^ words.mix(rows.astype(np.uint64)))
+
+
 def _row_shingles(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """Start, end and row of every word, and for every shingle a hash that also depends on its row, and its first word."""
+    """Start, end, row and hash of every word, and for every shingle a hash that also depends on its row, and its first word."""
     parts, base, n_words = [], 0, 0
     for data, offsets in words.text_blocks(texts):
         starts, ends, rows = words.word_spans(data, offsets)
-        hashes, owners = words.shingles(words.span_hashes(data, starts, ends), rows)
+        word_hashes = words.span_hashes(data, starts, ends)
+        hashes, owners = words.shingles(word_hashes, rows)
         first_word, first_shingle = np.searchsorted(rows, owners), np.searchsorted(owners, owners)
         chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-        keys = words.mix(hashes ^ words.mix((owners + base).astype(np.uint64)))
+        keys = _of_row(hashes, owners + base)
         places = n_words + first_word + np.arange(len(owners)) - first_shingle
-        parts.append((chars[starts] - chars[offsets[rows]], chars[ends] - chars[offsets[rows]], rows + base, keys, places))
+        parts.append((chars[starts] - chars[offsets[rows]], chars[ends] - chars[offsets[rows]], rows + base, word_hashes, keys, places))
         base, n_words = base + len(offsets) - 1, n_words + len(starts)
     return tuple(np.concatenate(x) for x in zip(*parts, strict=True))
 
@@ -101,7 +114,7 @@ def _similar(common: int, size: int) -> bool:
 
 def _passages(own: tuple[np.ndarray, ...], other_keys: np.ndarray, n: int) -> pa.ListArray:
     """Spans of each text whose words stand in common shingles, joined over differing words."""
-    starts, ends, rows, keys, places = own
+    starts, ends, rows, _, keys, places = own
     common = places[np.isin(keys, other_keys)]
     steps = np.zeros(len(rows) + words.SHINGLE_WORDS + 1, np.int64)
     steps[common] += 1
@@ -122,18 +135,61 @@ def _passages(own: tuple[np.ndarray, ...], other_keys: np.ndarray, n: int) -> pa
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(n + 1)).astype(np.int32)), spans)
 
 
+def _stretches_of_words(text: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
+    """For every ``MIN_WORDS`` words that follow each other: the first word, row, hash, and seed; and all runs that could be seeds, with their rows."""
+    rows, hashes = text[2:4]
+    long_enough = np.flatnonzero((np.bincount(rows) >= MIN_WORDS)[rows])
+    if not len(long_enough):
+        none = np.zeros(0, np.int64)
+        return none, none, none.view(np.uint64), none.view(np.uint64), none.view(np.uint64), none
+    rows, hashes = rows[long_enough], hashes[long_enough]
+    stretches, owners = words.shingles(hashes, rows, MIN_WORDS)
+    runs, run_owners = words.shingles(hashes, rows, SEED_WORDS)
+    seeds = _over_runs(runs, RUN_SEEDS, np.minimum)[run_owners[: 1 - RUN_SEEDS] == run_owners[RUN_SEEDS - 1 :]]
+    firsts = long_enough[: 1 - MIN_WORDS][rows[: 1 - MIN_WORDS] == rows[MIN_WORDS - 1 :]]
+    return firsts, owners, stretches, seeds, runs, run_owners
+
+
+def _to_look_up(own: tuple[np.ndarray, ...], other: tuple[np.ndarray, ...], common: pa.Array, first_too: np.ndarray) -> tuple[pa.ListArray, pa.ListArray]:
+    """Stretches of ``MIN_WORDS`` words around the ``common`` seeds that the comparison of two texts does not settle, of each text.
+
+    Those that the other text lacks may stand in a third one. If the seed
+    occurs twice in the other text, or the first text belongs to the first
+    document itself (``first_too``), those that both have are looked up too.
+    """
+    (at, rows, hashes, seeds, _, _), (other_at, other_rows, other_hashes, _, runs, run_rows) = map(_stretches_of_words, (own, other))
+    common_rows = np.repeat(np.arange(len(common)), np.asarray(common.value_lengths()))
+    common = _of_row(np.asarray(common.flatten()).astype(np.uint64), common_rows)
+    found, counts = np.unique(_of_row(runs, run_rows), return_counts=True)
+    around = np.isin(_of_row(seeds >> np.uint64(HALF_BITS), rows), common)
+    seeds, keys, other_keys = _of_row(seeds, rows), _of_row(hashes, rows), _of_row(other_hashes, other_rows)
+    twice = around & np.isin(seeds, found[counts > 1])
+    wanted = around & (twice | first_too[rows] | ~np.isin(keys, other_keys))
+    return _stretch_lists(own, at[wanted], rows[wanted], hashes[wanted], len(first_too)), _stretch_lists(
+        other, *(x[np.isin(other_keys, keys[twice])] for x in (other_at, other_rows, other_hashes)), len(first_too)
+    )
+
+
+def _stretch_lists(text: tuple[np.ndarray, ...], at: np.ndarray, rows: np.ndarray, hashes: np.ndarray, n: int) -> pa.ListArray:
+    columns = [pa.array(x) for x in (text[0][at].astype(np.int32), text[1][at + MIN_WORDS - 1].astype(np.int32), hashes.view(np.int64))]
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(rows, np.arange(n + 1)).astype(np.int32)), pa.StructArray.from_arrays(columns, _STRETCH.fieldNames()))
+
+
 _SPAN = T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())])
+_STRETCH = T.StructType([*_SPAN.fields, T.StructField("words", T.LongType())])
+_COMMON = T.StructType([T.StructField(name, T.ArrayType(kind)) for name, kind in (("own", _SPAN), ("other", _SPAN), ("own_rest", _STRETCH), ("other_rest", _STRETCH))])
 
 
-@F.arrow_udf(T.StructType([T.StructField("own", T.ArrayType(_SPAN)), T.StructField("other", T.ArrayType(_SPAN))]))
-def _common_passages(own: pa.Array, other: pa.Array) -> pa.Array:
-    """Passages that two texts have in common, as they stand in each."""
-    spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-    parts = [pa.array([], pa.struct([("own", spans), ("other", spans)]))]
+@F.arrow_udf(_COMMON)
+def _common_passages(own: pa.Array, other: pa.Array, seeds: pa.Array, removed: pa.Array) -> pa.Array:
+    """Passages that two texts have in common, as they stand in each, and the words of each that must be looked up elsewhere."""
+    parts = [pa.array([], to_arrow_type(_COMMON))]
     for first in range(0, len(own), PAIRS_AT_ONCE):
         texts = own[first : first + PAIRS_AT_ONCE], other[first : first + PAIRS_AT_ONCE]
         a, b = map(_row_shingles, texts)
-        parts.append(pa.StructArray.from_arrays([_passages(a, b[3], len(texts[0])), _passages(b, a[3], len(texts[0]))], ["own", "other"]))
+        passages = _passages(a, b[4], len(texts[0])), _passages(b, a[4], len(texts[0]))
+        first_too = ~removed[first : first + PAIRS_AT_ONCE].to_numpy(zero_copy_only=False)
+        parts.append(pa.StructArray.from_arrays([*passages, *_to_look_up(a, b, seeds[first : first + PAIRS_AT_ONCE], first_too)], _COMMON.fieldNames()))
     return pa.concat_arrays(parts)
 
 
@@ -150,7 +206,8 @@ def _surroundings(found: DataFrame) -> DataFrame:
     places = found.join(ends, "seed").filter(removed | (F.col("start") != first["start"]))
     other = F.when(removed, first).otherwise(F.col("last"))
     names = {"_id": "other_id", "_text_key": "other_key", "low": "other_low", "high": "other_high"}
-    places = places.select(*_DOC, "start", "low", "high", removed.alias("removed"), *(other[k].alias(v) for k, v in names.items()))
+    half = F.shiftrightunsigned("seed", HALF_BITS).cast("int").alias("seed")
+    places = places.select(half, *_DOC, "start", "low", "high", removed.alias("removed"), *(other[k].alias(v) for k, v in names.items()))
     pair = [*_DOC, "removed", "other_id", "other_key"]
     in_order = Window.partitionBy(*pair).orderBy("start", "other_low")
 
@@ -160,11 +217,24 @@ def _surroundings(found: DataFrame) -> DataFrame:
     apart = (F.col("low") > before("high")) | (F.col("other_low") > before("other_high")) | (F.col("other_high") < before("other_low"))
     places = places.withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int")).withColumn("stretch", F.sum("apart").over(in_order))
     stretches = places.groupBy(*pair, "stretch").agg(
-        F.min("low").alias("low"), F.max("high").alias("high"), F.min("other_low").alias("other_low"), F.max("other_high").alias("other_high")
+        F.min("low").alias("low"), F.max("high").alias("high"), F.min("other_low").alias("other_low"), F.max("other_high").alias("other_high"), F.collect_set("seed").alias("seeds")
     )
     return stretches.drop("stretch")
 
 
+def _looked_up(common: DataFrame) -> DataFrame:
+    """Words left over by the comparisons that stand in several documents; the first of these keeps them."""
+
+    def rest(side: str, low: str, *doc: str) -> Column:
+        doc = [F.col(x).alias(name) for x, name in zip(doc, _DOC, strict=True)]
+        return F.transform(f"common.{side}", lambda s: F.struct(*doc, (F.col(low) + s["start"]).alias("start"), (F.col(low) + s["end"]).alias("end"), s["words"].alias("words")))
+
+    left = common.select(F.inline(F.concat(rest("own_rest", "low", *_DOC), rest("other_rest", "other_low", "other_id", "other_key"))))
+    doc, same = F.struct(*_DOC), Window.partitionBy("words")
+    found = left.withColumns({"first": F.min(doc).over(same), "last": F.max(doc).over(same)}).filter("first < last")
+    return found.select(*_DOC, (doc != F.col("first")).alias("removed"), F.col("first._id").alias("first_id"), "start", "end")
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Return one row for each document and passage of 20 words or more that also occurs elsewhere.
 
@@ -184,14 +254,16 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     # Written out, so that the join can split a seed that very many documents share.
     pairs = _surroundings(checkpointed(seeds.join(checkpointed(shared), "seed")))
 
-    pairs = pairs.select(F.struct(*pairs.columns).alias("pair"))
-    own_side = F.struct("pair._id", "pair._text_key", "pair.low", "pair.high", F.lit(True).alias("own"))
+    pairs = pairs.select(F.struct(*pairs.drop("seeds").columns).alias("pair"), "seeds")
+    own_side = F.struct("pair._id", "pair._text_key", "pair.low", "pair.high", F.lit(True).alias("own"), "seeds")
     names = {"other_id": "_id", "other_key": "_text_key", "other_low": "low", "other_high": "high"}
-    other_side = F.struct(*(F.col(f"pair.{k}").alias(v) for k, v in names.items()), F.lit(False).alias("own"))
+    other_side = F.struct(*(F.col(f"pair.{k}").alias(v) for k, v in names.items()), F.lit(False).alias("own"), F.lit(None).cast("array<int>").alias("seeds"))
     stretches = docs.join(pairs.select("pair", F.inline(F.array(own_side, other_side))), _DOC)
-    stretches = stretches.select("pair", "own", F.expr("substring(text, low + 1, high - low)").alias("text"))
-    texts = stretches.groupBy("pair").agg(F.max(F.when(F.col("own"), F.col("text"))).alias("own"), F.max(F.when(~F.col("own"), F.col("text"))).alias("other"))
-    common = texts.select("pair.*", _common_passages("own", "other").alias("common"))
+    stretches = stretches.select("pair", "own", "seeds", F.expr("substring(text, low + 1, high - low)").alias("text"))
+    texts = stretches.groupBy("pair").agg(
+        F.max(F.when(F.col("own"), F.col("text"))).alias("own"), F.max(F.when(~F.col("own"), F.col("text"))).alias("other"), F.max("seeds").alias("seeds")
+    )
+    common = checkpointed(texts.select("pair.*", _common_passages("own", "other", "seeds", "pair.removed").alias("common")))
 
     def spans(side: str, low: str, *columns: Column) -> Column:
         return F.transform(f"common.{side}", lambda s: F.struct(*columns, (F.col(low) + s["start"]).alias("start"), (F.col(low) + s["end"]).alias("end")))
@@ -199,7 +271,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     first_id = F.when(F.col("removed"), F.col("other_id")).otherwise(F.col("_id")).alias("first_id")
     own = spans("own", "low", F.col("_id"), F.col("_text_key"), F.col("removed"), first_id)
     other = spans("other", "other_low", F.col("other_id").alias("_id"), F.col("other_key").alias("_text_key"), F.lit(False).alias("removed"), F.col("other_id").alias("first_id"))
-    found = common.select(F.inline(F.when(F.col("removed"), F.concat(own, other)).otherwise(own))).distinct()
+    found = common.select(F.inline(F.when(F.col("removed"), F.concat(own, other)).otherwise(own))).union(_looked_up(common)).distinct()
     lists = found.groupBy(*_DOC, "removed").agg(F.array_sort(F.collect_list(F.struct("start", "end", "first_id"))).alias("spans"))
     no_id = F.lit(2**63 - 1)
     return lists.select("_id", "removed", F.inline(_joined("spans"))).select(

@@ -137,6 +137,18 @@ def test_edited_passages_are_found_whole(spark, size, edits):
     assert spans == [(i, " ".join(passage), i % 20) for i, passage in enumerate([*passages, *edited])]
 
 
+@pytest.mark.parametrize("size", [20, 60])
+def test_passages_are_found_if_the_first_document_holds_only_parts(spark, size):
+    passages = [prose(7000 + i, size) for i in range(10)]
+    # The first document says every ten words of the passages, but never twenty in a row.
+    parts = [" ".join(passage[k : k + 10] + prose(7100 + 100 * i + k, 30)) for i, passage in enumerate(passages) for k in range(size - 9)]
+    texts = [" ".join(parts), *(" ".join(prose(9000 + i, 70) + passage + prose(9100 + i, 90)) for i, passage in enumerate(passages * 3))]
+    found = repeated_passages(spark.createDataFrame(rows(texts), SCHEMA)).collect()
+    spans = sorted((r["doc_id"], texts[r["doc_id"]][r["start"] : r["end"]], r["first_doc_id"]) for r in found if r["removed"])
+    assert spans == [(1 + i, " ".join(passages[i % 10]), 1 + i % 10) for i in range(10, 30)]
+    assert {r["doc_id"] for r in found if not r["removed"]} >= set(range(1, 11))
+
+
 def test_lines_are_cut_by_windows_of_three(spark):
     texts = ["a\nb\n\nc\nd", "x\na \nb\nc\nd\ny", "a\nb", "a\nb\nz", *ODD_TEXTS]
     out = remove_repeated_lines(spark.createDataFrame(rows(texts), SCHEMA).withColumnRenamed("lang", "n_lines")).collect()
