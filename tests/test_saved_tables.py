@@ -14,7 +14,7 @@ def test_feature_table_is_built_again_only_when_loads_change(spark, sf001, tmp_p
     built = []
     whole = features.feature_table_of
     monkeypatch.setattr(features, "feature_table_of", lambda loads: built.append(1) or whole(loads))
-    shutil.copy(table_path(sf001, "loads"), tmp_path / "loads.parquet")
+    shutil.copyfile(table_path(sf001, "loads"), tmp_path / "loads.parquet")
     first = features.saved_feature_table(spark, str(tmp_path)).count()
     assert features.saved_feature_table(spark, str(tmp_path)).count() == first and len(built) == 1
     rest = read_table(spark, sf001, "loads").filter(F.col("date") < "2025-06-01").toPandas()
