@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from haulcast.llm import words
 from haulcast.llm.near_duplicates import MIN_SIMILARITY
-from haulcast.operators.ordering import checkpointed
+from haulcast.sources.store import stored
 
 MIN_WORDS = 20
 SEED_WORDS = 8
@@ -200,10 +200,10 @@ def _surroundings(found: DataFrame) -> DataFrame:
     with the last document instead. Stretches that overlap in both are one.
     """
     place = F.struct(*_DOC, "start", "low", "high")
-    ends = checkpointed(found.groupBy("seed").agg(F.min(place).alias("first"), F.max(place).alias("last")))
+    ends = stored(found.groupBy("seed").agg(F.min(place).alias("first"), F.max(place).alias("last")))
     first = F.col("first")
     removed = (F.col("_id") != first["_id"]) | (F.col("_text_key") != first["_text_key"])
-    places = found.join(ends, "seed").filter(removed | (F.col("start") != first["start"]))
+    places = found.join(ends.hint("merge"), "seed").filter(removed | (F.col("start") != first["start"]))
     other = F.when(removed, first).otherwise(F.col("last"))
     names = {"_id": "other_id", "_text_key": "other_key", "low": "other_low", "high": "other_high"}
     half = F.shiftrightunsigned("seed", HALF_BITS).cast("int").alias("seed")
@@ -245,14 +245,15 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     Documents are ordered by doc_id (null last); rows that agree in doc_id and
     text count as one document.
     """
-    docs = docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("_id"), F.xxhash64("text").alias("_text_key"), "text"
-    )
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("_id"), "text")
+    # Every seed carries the key of its text, which only documents with the same id need.
+    repeated = docs.groupBy("_id").count().filter("count > 1")
+    docs = docs.withColumn("_text_key", F.lit(0).cast("long") if repeated.isEmpty() else F.xxhash64("text"))
     seeds = docs.select(*_DOC, F.inline(_seeds("text")))
     doc = F.xxhash64(*_DOC)
     shared = seeds.groupBy("seed").agg(F.min(doc).alias("least"), F.max(doc).alias("most")).filter("least < most").select("seed")
-    # Written out, so that the join can split a seed that very many documents share.
-    pairs = _surroundings(checkpointed(seeds.join(checkpointed(shared), "seed")))
+    # Written out, so that the join can split a seed that very many documents share. Shared seeds grow with the documents: too many to broadcast.
+    pairs = _surroundings(stored(seeds.join(stored(shared).hint("merge"), "seed")))
 
     pairs = pairs.select(F.struct(*pairs.drop("seeds").columns).alias("pair"), "seeds")
     own_side = F.struct("pair._id", "pair._text_key", "pair.low", "pair.high", F.lit(True).alias("own"), "seeds")
@@ -263,7 +264,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     texts = stretches.groupBy("pair").agg(
         F.max(F.when(F.col("own"), F.col("text"))).alias("own"), F.max(F.when(~F.col("own"), F.col("text"))).alias("other"), F.max("seeds").alias("seeds")
     )
-    common = checkpointed(texts.select("pair.*", _common_passages("own", "other", "seeds", "pair.removed").alias("common")))
+    common = stored(texts.select("pair.*", _common_passages("own", "other", "seeds", "pair.removed").alias("common")))
 
     def spans(side: str, low: str, *columns: Column) -> Column:
         return F.transform(f"common.{side}", lambda s: F.struct(*columns, (F.col(low) + s["start"]).alias("start"), (F.col(low) + s["end"]).alias("end")))

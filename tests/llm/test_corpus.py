@@ -4,6 +4,7 @@ import os
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -149,6 +150,27 @@ def test_passages_are_found_if_the_first_document_holds_only_parts(spark, size):
     assert {r["doc_id"] for r in found if not r["removed"]} >= set(range(1, 11))
 
 
+def test_passages_keep_less_on_disk_than_the_texts(spark):
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    texts = [" ".join(prose(12000 + i, 300)) for i in range(400)] * 3
+    docs = spark.createDataFrame(rows(texts), SCHEMA)
+
+    def on_disk() -> int:
+        return sum(file.stat().st_size for file in folder.rglob("*") if file.is_file())
+
+    before = on_disk()
+    assert repeated_passages(docs).select("doc_id").distinct().count() == 1200
+    assert on_disk() - before < 0.5 * sum(map(len, texts))
+
+
+def test_passages_of_documents_with_the_same_id_are_told_apart(spark):
+    passage = " ".join(prose(14000, 40))
+    texts = [" ".join(prose(14001 + i, 60)) + " " + passage for i in range(3)]
+    docs = spark.createDataFrame([(i, text, "en", "s", len(text)) for i, text in zip((7, 7, None), texts, strict=True)], SCHEMA)
+    found = repeated_passages(docs).collect()
+    assert sorted((str(r["doc_id"]), r["first_doc_id"], r["removed"]) for r in found) == [("7", 7, False), ("7", 7, True), ("None", 7, True)]
+
+
 def test_lines_are_cut_by_windows_of_three(spark):
     texts = ["a\nb\n\nc\nd", "x\na \nb\nc\nd\ny", "a\nb", "a\nb\nz", *ODD_TEXTS]
     out = remove_repeated_lines(spark.createDataFrame(rows(texts), SCHEMA).withColumnRenamed("lang", "n_lines")).collect()
